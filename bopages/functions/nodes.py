@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 Pred = Callable[[Column], Column]
 
 DOM = "dom"
+_NODE = "struct<i:int,e:int,p:int,tag:string,attrs:map<string,string>,ps:int,pe:int>"
 
 
 def nodes(dom: str = DOM) -> Column:
@@ -79,9 +80,20 @@ def first(pred: Pred, dom: str = DOM) -> Column:
     return F.get(select(pred, dom), 0)
 
 
+def descendants(x: Column, dom: str = DOM) -> Column:
+    """Descendants of element ``x`` in document order.
+
+    Nodes are stored in pre-order and ``e`` is the index of an element's last descendant, so its
+    subtree is the slice ``[i + 1, e]``: the cost is the subtree's size, not the page's.
+    """
+    return F.when(x.isNotNull() & (x["e"] > x["i"]), F.slice(nodes(dom), x["i"] + 2, x["e"] - x["i"])).otherwise(
+        F.array().cast("array<" + _NODE + ">")
+    )
+
+
 def within(x: Column, pred: Pred, dom: str = DOM) -> Column:
     """Descendants of element ``x`` that match, in document order."""
-    return F.filter(nodes(dom), lambda d: (d["i"] > x["i"]) & (d["i"] <= x["e"]) & pred(d))
+    return F.filter(descendants(x, dom), pred)
 
 
 def first_within(x: Column, pred: Pred, dom: str = DOM) -> Column:

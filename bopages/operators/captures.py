@@ -35,6 +35,11 @@ def latest_pages(captures: DataFrame) -> DataFrame:
     return with_page_type(latest_capture(captures.filter(urls.is_page(F.col("url")))))
 
 
+def latest_modals(captures: DataFrame) -> DataFrame:
+    """Latest capture of every detail-modal URL, with its page type."""
+    return with_page_type(latest_capture(captures.filter(urls.is_modal(F.col("url")))))
+
+
 def usable(df: DataFrame) -> DataFrame:
     """Pages with status 200 and a non-empty body."""
     return df.filter((F.col("status_code") == 200) & (F.length("html") > 0))

@@ -16,9 +16,18 @@ def prepare(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
 
 
-def captures(spark: SparkSession, root: str) -> DataFrame:
+def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, root, "captures")
+    return read_table(spark, root, name)
+
+
+def captures(spark: SparkSession, root: str) -> DataFrame:
+    return table(spark, root, "captures")
+
+
+def latest(spark: SparkSession, root: str) -> DataFrame:
+    """Latest capture of every URL (pages and modals), with page_type."""
+    return C.with_page_type(C.latest_capture(captures(spark, root)))
 
 
 def latest_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -26,20 +35,27 @@ def latest_pages(spark: SparkSession, root: str) -> DataFrame:
     return C.latest_pages(captures(spark, root))
 
 
-def usable_pages(spark: SparkSession, root: str, page_type: str | None = None) -> DataFrame:
-    """Latest status-200, non-empty capture per page URL, optionally of one page type."""
-    pages = C.usable(latest_pages(spark, root))
+def usable_pages(spark: SparkSession, root: str, page_type: str | None = None, need_body: bool = True) -> DataFrame:
+    """Latest status-200 capture per page URL (non-empty unless ``need_body`` is off), optionally of one type."""
+    pages = latest_pages(spark, root)
+    pages = C.usable(pages) if need_body else pages.filter(F.col("status_code") == 200)
     if page_type is not None:
         pages = pages.filter(F.col("page_type") == page_type)
     return pages
 
 
-def dom_pages(spark: SparkSession, root: str, page_type: str | None = None) -> DataFrame:
-    """Usable pages with their parsed DOM (the filter runs before the Python pass)."""
-    pages = usable_pages(spark, root, page_type).select("nr", "url", "page_type", "html")
+def dom_pages(spark: SparkSession, root: str, page_type: str | None = None, need_body: bool = True) -> DataFrame:
+    """Usable pages with their parsed DOM (the filters run before the Python pass)."""
+    pages = usable_pages(spark, root, page_type, need_body).select("nr", "url", "page_type", "html")
     return with_dom(pages)
 
 
+def dom_modals(spark: SparkSession, root: str) -> DataFrame:
+    """Latest status-200, non-empty capture of every detail-modal URL, with its DOM."""
+    modals = C.usable(C.latest_modals(captures(spark, root))).select("nr", "url", "page_type", "html")
+    return with_dom(modals)
+
+
 def usable_views(spark: SparkSession, root: str) -> DataFrame:
     """Latest main page per sale, status 200 and non-empty."""
     return C.usable(C.latest_views(captures(spark, root)))
