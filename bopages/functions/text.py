@@ -35,11 +35,11 @@ def amount(c: Column, strip_currency: bool = False) -> Column:
 
 
 def amount_is_lossy(text: Column, value: Column) -> Column:
-    """True when a printed amount reads as NULL, had a minus sign, or digits split by a no-break space."""
+    """True when a printed amount reads as NULL, had a minus sign before its digits, or digits split by a no-break space."""
     return (
         value.isNull()
-        | F.coalesce(text.rlike(r"-\s*[0-9.,]*[0-9]"), F.lit(False))
-        | F.coalesce(text.rlike("[0-9][  ][0-9]"), F.lit(False))
+        | F.coalesce(text.rlike(r"^[^0-9]*-"), F.lit(False))
+        | F.coalesce(text.rlike(r"[0-9][\x{00A0}\x{202F}][0-9]"), F.lit(False))
     )
 
 
@@ -74,7 +74,7 @@ def parse_date(c: Column) -> Column:
             F.lpad(F.regexp_extract(s, pattern, m), 2, "0"),
             F.lpad(F.regexp_extract(s, pattern, d), 2, "0"),
         )
-        candidate = F.when(s.rlike(pattern), F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+        candidate = F.when(s.rlike(pattern), F.try_to_date(iso, "yyyy-MM-dd"))
         out = candidate if out is None else F.coalesce(out, candidate)
     return out
 

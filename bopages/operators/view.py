@@ -47,8 +47,8 @@ def body_text() -> Column:
     return F.coalesce(F.col("dom.body_text"), F.lit(""))
 
 
-def rental_details(pages: DataFrame) -> DataFrame:
-    """Vehicle label, vehicle number, plate, week and linked contract sales of each view page."""
+def rental_columns() -> dict[str, Column]:
+    """Rental columns of a view page, as expressions over its ``dom``."""
     h5 = N.first(N.tag("h5"))
     h5_text = F.lower(N.text(h5))
     rental_h5 = F.coalesce(h5_text.contains("location") & h5_text.contains("véhicule"), F.lit(False))
@@ -78,19 +78,23 @@ def rental_details(pages: DataFrame) -> DataFrame:
 
         return _first_link_nr(pred)
 
-    return pages.select(
-        "nr",
-        label.alias("vehicle_label"),
-        vehicle_nr.alias("vehicle_nr"),
-        plate.alias("plate"),
-        F.coalesce(week_text, week_regex).alias("semaine"),
-        button([["contrat"], ["caution"]]).alias("contract_cto_nr"),
-        button([["dernière", "derniere"], ["abonnement"]]).alias("last_subscription_cto_nr"),
-    )
+    return {
+        "vehicle_label": label,
+        "vehicle_nr": vehicle_nr,
+        "plate": plate,
+        "semaine": F.coalesce(week_text, week_regex),
+        "contract_cto_nr": button([["contrat"], ["caution"]]),
+        "last_subscription_cto_nr": button([["dernière", "derniere"], ["abonnement"]]),
+    }
 
 
-def sale_header(pages: DataFrame) -> DataFrame:
-    """Type code, status, creation date and linked contact and business numbers of each view page."""
+def rental_details(pages: DataFrame) -> DataFrame:
+    """Vehicle label, vehicle number, plate, week and linked contract sales of each view page."""
+    return pages.select("nr", *[c.alias(n) for n, c in rental_columns().items()])
+
+
+def header_columns() -> dict[str, Column]:
+    """Header columns of a view page, as expressions over its ``dom``."""
     type_el = N.first(N.any_of(N.has_attr("data-type-code"), N.class_contains("type-code")))
     type_regex = T.blank_to_null(F.regexp_extract(body_text(), r"(?iU)type\s+de\s+vente[:\s]+([A-Z_]+)", 1))
     status_el = N.first(N.any_of(N.has_attr("data-status"), N.class_contains("status")))
@@ -102,15 +106,19 @@ def sale_header(pages: DataFrame) -> DataFrame:
     def href_has(*subs: str):
         return lambda n: _any_contains(N.attr(n, "href"), list(subs))
 
-    return pages.select(
-        "nr",
-        F.coalesce(_trimmed(N.text(type_el)), type_regex).alias("type_code"),
-        _trimmed(N.text(status_el)).alias("status"),
-        T.parse_date(created_text).alias("created_at"),
-        created_text.alias("created_at_text"),
-        _first_link_nr(href_has("ct/view", "crm/ct")).alias("contact_nr"),
-        _first_link_nr(href_has("biz/view", "com/biz")).alias("biz_nr"),
-    )
+    return {
+        "type_code": F.coalesce(_trimmed(N.text(type_el)), type_regex),
+        "status": _trimmed(N.text(status_el)),
+        "created_at": T.parse_date(created_text),
+        "created_at_text": created_text,
+        "contact_nr": _first_link_nr(href_has("ct/view", "crm/ct")),
+        "biz_nr": _first_link_nr(href_has("biz/view", "com/biz")),
+    }
+
+
+def sale_header(pages: DataFrame) -> DataFrame:
+    """Type code, status, creation date and linked contact and business numbers of each view page."""
+    return pages.select("nr", *[c.alias(n) for n, c in header_columns().items()])
 
 
 def blob_texts() -> Column:

@@ -41,3 +41,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     df = spark.read.parquet(table_path(root, name))
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema(name).fields])
+
+
+def read_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+    """Read ``{root}/{name}.parquet`` as a file stream with its declared schema.
+
+    A table stored as one file is streamed from its folder, filtered to that file name, since a
+    file stream source watches folders.
+    """
+    path = table_path(root, name)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema(name)).option("maxFilesPerTrigger", files_per_trigger)
+    if fs.getFileStatus(jvm_path).isFile():
+        return reader.option("pathGlobFilter", jvm_path.getName()).parquet(str(jvm_path.getParent().toString()))
+    return reader.parquet(path)
