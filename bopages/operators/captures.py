@@ -46,10 +46,14 @@ def usable(df: DataFrame) -> DataFrame:
 
 
 def latest_views(captures: DataFrame) -> DataFrame:
-    """The latest capture of each sale's main page (one row per nr)."""
-    views = latest_capture(captures.filter(urls.is_view(F.col("url"))))
+    """The latest main-page capture of each sale (one row per nr).
+
+    Captures of any main-page URL carrying the sale's number compete; the order is the one of
+    ``latest_capture`` with the URL as last tie-break.  One partial aggregation per sale.
+    """
+    views = captures.filter(urls.is_view(F.col("url")))
     w = F.max(F.struct(*[F.col(c) for c in _WINNER_ORDER] + [F.col("url")])).alias("w")
-    return views.groupBy("nr").agg(w).select(*[F.col("w")[c].alias(c) for c in CAPTURE_COLUMNS])
+    return views.groupBy("nr").agg(w).select(*[(F.col("nr") if c == "nr" else F.col("w")[c]).alias(c) for c in CAPTURE_COLUMNS])
 
 
 def with_gate(views: DataFrame) -> DataFrame:

@@ -249,3 +249,54 @@ def redact_nested(spark: SparkSession, root: str) -> DataFrame:
         "run_id", "occurred_at", F.col("error_details").alias("details"), red["redacted"].alias("redacted"),
         red["n_replaced"].alias("n_replaced"),
     )
+
+
+# --- reference SQL (DuckDB), used by the tests to check the jobs above --------------------------
+
+RUN_REPORT_SQL = """
+WITH o AS (SELECT DISTINCT * FROM outcomes),
+r AS (
+  SELECT run_id, count(*) AS processed,
+         count(*) FILTER (WHERE status = 'ok') AS ok,
+         count(*) FILTER (WHERE status = 'not_found') AS not_found,
+         count(*) FILTER (WHERE status NOT IN ('ok', 'not_found')) AS failed,
+         count(*) FILTER (WHERE gate_passed) AS gate_pass,
+         count(*) FILTER (WHERE NOT gate_passed) AS gate_fail,
+         count(*) FILTER (WHERE status_code = 403) AS error_403,
+         count(*) FILTER (WHERE status_code = 429) AS error_429,
+         epoch(max(ts)) - epoch(min(ts)) AS elapsed_s
+  FROM o GROUP BY run_id)
+SELECT *, CASE WHEN elapsed_s > 0 THEN processed / elapsed_s END AS rate, elapsed_s / processed AS time_per_nr FROM r
+"""
+
+LATEST_ERRORS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM errors)
+SELECT CAST(row_number() OVER w AS INTEGER) AS rank, run_id, nr, error_type, substr(error_message, 1, 1000) AS error_message,
+       page_type, url, occurred_at
+FROM e
+WINDOW w AS (ORDER BY occurred_at DESC, run_id ASC NULLS LAST, nr ASC NULLS LAST, error_message ASC NULLS LAST,
+             error_type ASC NULLS LAST, page_type ASC NULLS LAST, url ASC NULLS LAST, error_details ASC NULLS LAST)
+ORDER BY rank LIMIT 20
+"""
+
+METRICS_TAIL_SQL = """
+WITH m AS (SELECT DISTINCT * FROM metrics),
+t AS (SELECT * FROM m ORDER BY ts DESC, run_id DESC LIMIT 100)
+SELECT CAST(row_number() OVER (ORDER BY ts ASC, run_id DESC) AS INTEGER) AS seq, ts, run_id, processed, gate_false, ok, failed,
+       error_403, error_429, rps, eta, avg_time_per_nr
+FROM t
+"""
+
+ERROR_CLASSES_SQL = """
+WITH e AS (SELECT DISTINCT * FROM errors),
+c AS (
+  SELECT *, CASE
+    WHEN contains(lower(error_message), 'auth') OR contains(lower(error_message), 'login') THEN 'auth_error'
+    WHEN contains(lower(error_message), 'fetch') OR contains(lower(error_message), 'http') THEN 'fetch_error'
+    WHEN contains(lower(error_message), 'parse') THEN 'parse_error'
+    ELSE 'processing_error' END AS class
+  FROM e)
+SELECT run_id, class, count(*) AS n,
+       count(*) FILTER (WHERE error_type IS NOT NULL AND error_type <> class) AS n_typed_differently
+FROM c GROUP BY run_id, class
+"""

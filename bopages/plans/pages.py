@@ -317,3 +317,63 @@ def secret_scan(spark: SparkSession, root: str) -> DataFrame:
     ])
     per_row = texts.select("source", "locator", F.inline(F.filter(kinds, lambda k: k["hits"] > 0)))
     return per_row.groupBy("source", "locator", "kind").agg(F.sum("hits").alias("hits"))
+
+
+# --- reference SQL (DuckDB), used by the tests to check the jobs above --------------------------
+
+_PAGE_TYPE_SQL = """CASE
+    WHEN contains(url, 'viewPaymentRequestInfos') THEN 'payment_request_modal'
+    WHEN contains(url, 'viewTransaction') THEN 'transaction_modal'
+    WHEN contains(url, 'viewLogistic') THEN 'logistic'
+    WHEN contains(url, 'viewPayment') THEN 'payment'
+    WHEN contains(url, 'viewInfos') THEN 'infos'
+    WHEN contains(url, 'viewOrders') THEN 'orders'
+    ELSE 'view' END"""
+
+PAGE_ROUTING_SQL = f"""
+SELECT url, {_PAGE_TYPE_SQL} AS page_type,
+       CASE WHEN contains(url, 'viewPaymentRequestInfos') OR contains(url, 'viewTransaction')
+            THEN TRY_CAST(regexp_extract(url, '.*nr=([0-9]+)', 1) AS BIGINT) END AS detail_nr,
+       count(*) AS n_captures
+FROM captures GROUP BY url
+"""
+
+CAPTURE_DAILY_HEALTH_SQL = f"""
+SELECT CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS day, {_PAGE_TYPE_SQL} AS page_type,
+  CASE
+    WHEN status_code IS NULL THEN 'no_response'
+    WHEN status_code = 302 OR coalesce(contains(lower(final_url), 'login') OR contains(lower(final_url), 'connexion'), false)
+      THEN 'login'
+    WHEN status_code = 404 THEN 'not_found'
+    WHEN status_code IN (401, 403) THEN 'auth_error'
+    WHEN status_code = 429 THEN 'rate_limit'
+    WHEN status_code BETWEEN 500 AND 599 THEN 'server_error'
+    WHEN status_code BETWEEN 200 AND 299 THEN 'ok'
+    ELSE 'other' END AS outcome,
+  count(*) AS n
+FROM captures GROUP BY ALL
+"""
+
+LATEST_CAPTURE_SQL = """
+SELECT nr, url, final_url, status_code, html, fetched_at, run_id, attempt, error FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, attempt DESC, status_code DESC NULLS LAST,
+                                html DESC NULLS LAST, nr DESC, final_url DESC NULLS LAST, run_id DESC, error DESC NULLS LAST) AS rn
+  FROM captures) WHERE rn = 1
+"""
+
+RESPONSE_OUTCOMES_SQL = """
+WITH v AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY nr ORDER BY fetched_at DESC, attempt DESC, status_code DESC NULLS LAST,
+                                  html DESC NULLS LAST, url DESC) AS rn
+    FROM captures WHERE regexp_extract(url, '^[^?#]*') LIKE '%/cto/view') WHERE rn = 1),
+o AS (
+  SELECT nr, status_code, CASE
+      WHEN status_code IS NULL THEN 'failed' WHEN status_code = 404 THEN 'not_found'
+      WHEN status_code = 403 THEN 'auth_error' WHEN status_code = 429 THEN 'rate_limit_error'
+      WHEN status_code = 200 THEN 'ok' ELSE 'failed' END AS outcome
+  FROM v)
+SELECT nr, status_code, outcome, (status_code IS NULL OR status_code IN (429, 500, 502, 503, 504)) AS retryable,
+       outcome NOT IN ('ok', 'not_found') AS pending
+FROM o
+"""

@@ -282,3 +282,42 @@ def upsert_runs(spark: SparkSession, root: str, run_id: str | None = None, batch
         batch_time = outcomes.filter(F.col("run_id") == F.lit(run)).agg(F.max("ts")).first()[0]
     stored = common.table(spark, root, "runs").select("nr", "run_id", "status", "gate_passed", "started_at", "created_at", "updated_at")
     return merge_runs(stored, run_batch(outcomes, run), run, batch_time)
+
+
+# --- reference SQL (DuckDB), used by the tests to check the jobs above --------------------------
+
+PROGRESS_STATS_SQL = """
+SELECT status, count(*) AS n, min(nr) AS min_nr, max(nr) AS max_nr FROM progress GROUP BY status
+UNION ALL
+SELECT NULL AS status, count(*) AS n, min(nr) AS min_nr, max(nr) AS max_nr FROM progress
+"""
+
+PENDING_IDS_SQL = """
+SELECT s.nr FROM (SELECT min(nr) AS lo, max(nr) AS hi FROM progress) b,
+     LATERAL (SELECT generate_series AS nr FROM generate_series(b.lo, b.hi)) s
+WHERE s.nr NOT IN (SELECT nr FROM progress WHERE status = 'ok')
+ORDER BY s.nr
+"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT nr, page_type, count(*) AS n, list_sort(list_distinct(list(run_id))) AS run_ids
+FROM stored_pages GROUP BY nr, page_type HAVING count(*) > 1
+"""
+
+RANGE_COVERAGE_SQL = """
+SELECT count(*) AS n_stored, count(*) FILTER (WHERE status = 'ok') AS n_ok,
+       count(*) FILTER (WHERE gate_passed) AS n_gated
+FROM runs
+"""
+
+LATEST_RUNS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY started_at DESC, nr ASC) AS INTEGER) AS rank,
+       nr, run_id, status, gate_passed, started_at, finished_at
+FROM runs ORDER BY started_at DESC, nr ASC LIMIT 20
+"""
+
+SCHEMA_EVOLUTION_SQL = """
+SELECT page_type, count(*) AS n_rows, count(content_length) AS n_with_length,
+       count(*) FILTER (WHERE content_length IS NULL) AS n_without_length
+FROM stored_pages GROUP BY page_type
+"""
