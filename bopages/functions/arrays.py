@@ -21,3 +21,18 @@ def first_per_key(arr: Column, key: str) -> Column:
         lambda a, p: F.when(a.isNotNull() & ((a["_i"] == 0) | ~p[key].eqNullSafe(a["_x"][key])), a["_x"]),
     )
     return F.filter(kept, lambda x: x.isNotNull())
+
+
+def inline_rows(arr: Column, fields: list[str], pos: str | None = "pos") -> Column:
+    """Generator of one row per element with the listed struct fields (and its 0-based position).
+
+    The rows are assembled inside the array first, so nothing downstream extracts fields from
+    the generator's output; extracting them afterwards lets the optimizer push one copy of the
+    array expression per extracted field below the generator.
+    """
+
+    def row(x: Column, i: Column) -> Column:
+        cols = ([i.alias(pos)] if pos else []) + [x[f].alias(f) for f in fields]
+        return F.struct(*cols)
+
+    return F.inline(F.transform(arr, row))

@@ -99,9 +99,9 @@ def with_link_stages(pages: DataFrame, cap: int = rules.LINK_CAP, base: str = ru
 
 
 def link_edges(staged: DataFrame) -> DataFrame:
-    return staged.select(
-        "nr", F.col("url").alias("page_url"), F.explode("targets").alias("t")
-    ).select("nr", "page_url", F.col("t.target").alias("target"), F.element_at(F.array(*[F.lit(s) for s in SOURCES]), F.col("t.kind") + 1).alias("source"))
+    sources = F.array(*[F.lit(x) for x in SOURCES])
+    rows = F.transform("targets", lambda t: F.struct(t["target"].alias("target"), F.element_at(sources, t["kind"] + 1).alias("source")))
+    return staged.select("nr", F.col("url").alias("page_url"), A.inline_rows(rows, ["target", "source"], pos=None))
 
 
 def link_resolve(staged: DataFrame) -> DataFrame:
@@ -109,39 +109,27 @@ def link_resolve(staged: DataFrame) -> DataFrame:
 
 
 def link_dedupe(staged: DataFrame) -> DataFrame:
-    return staged.select(F.col("url").alias("page_url"), F.explode("deduped").alias("d")).select(
-        "page_url", F.col("d.canonical").alias("canonical"), F.col("d.first").alias("first")
-    )
+    return staged.select(F.col("url").alias("page_url"), A.inline_rows(F.col("deduped"), ["canonical", "first"], pos=None))
 
 
 def link_cap(staged: DataFrame) -> DataFrame:
-    return staged.select(F.col("url").alias("page_url"), F.posexplode("capped").alias("pos", "c")).select(
-        "page_url", F.col("pos").cast("int").alias("pos"), F.col("c.canonical").alias("canonical")
-    )
+    return staged.select(F.col("url").alias("page_url"), A.inline_rows(F.col("capped"), ["canonical"]))
 
 
 def link_tags(staged: DataFrame) -> DataFrame:
-    return staged.select(F.col("url").alias("page_url"), F.posexplode("capped").alias("pos", "c")).select(
-        "page_url",
-        F.col("pos").cast("int").alias("pos"),
-        F.col("c.canonical").alias("canonical"),
-        L.link_type(F.col("c.canonical")).alias("type"),
-        L.link_scope(F.col("c.canonical")).alias("scope"),
+    rows = F.transform(
+        "capped",
+        lambda c: F.struct(c["canonical"].alias("canonical"), L.link_type(c["canonical"]).alias("type"), L.link_scope(c["canonical"]).alias("scope")),
     )
+    return staged.select(F.col("url").alias("page_url"), A.inline_rows(rows, ["canonical", "type", "scope"]))
 
 
 def link_risk(staged: DataFrame) -> DataFrame:
     """The final link table: one row per capped link, dangerous ones flagged, none dropped."""
-    return staged.select("nr", U.page_type(F.col("url")).alias("page_type"), F.posexplode("final").alias("pos", "f")).select(
+    return staged.select(
         "nr",
-        "page_type",
-        F.col("pos").cast("int").alias("pos"),
-        F.col("f.url").alias("url"),
-        F.col("f.type").alias("type"),
-        F.col("f.scope").alias("scope"),
-        F.col("f.reason").alias("reason"),
-        F.col("f.noted").alias("noted"),
-        F.col("f.notes").alias("notes"),
+        U.page_type(F.col("url")).alias("page_type"),
+        A.inline_rows(F.col("final"), ["url", "type", "scope", "reason", "noted", "notes"]),
     )
 
 

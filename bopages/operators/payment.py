@@ -179,9 +179,7 @@ def invoices(pages: DataFrame) -> DataFrame:
         return F.struct(mentions.alias("keep"), label.alias("label"), amount.alias("amount"))
 
     items = F.filter(F.transform(candidates, row), lambda r: r["keep"] & (F.coalesce(r["label"], F.lit("")) != ""))
-    return pages.select("nr", F.posexplode(items).alias("pos", "r")).select(
-        "nr", F.col("pos").cast("int").alias("pos"), F.col("r.label").alias("label"), F.col("r.amount").alias("amount")
-    )
+    return pages.select("nr", A.inline_rows(items, ["label", "amount"]))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -294,9 +292,12 @@ def with_modal_entries(modals: DataFrame) -> DataFrame:
 
 
 def modal_fields(staged: DataFrame) -> DataFrame:
-    return staged.select("detail_nr", "url", F.posexplode("entries").alias("pos", "e")).select(
-        "detail_nr", "url", F.col("pos").cast("int").alias("pos"), F.col("e.label").alias("label"), F.col("e.value").alias("value")
+    """One row per modal label: position, label and value (``inline`` of ready-made rows)."""
+    rows = F.transform(
+        "entries",
+        lambda e, i: F.struct(i.alias("pos"), e["label"].alias("label"), e["value"].alias("value")),
     )
+    return staged.select("detail_nr", "url", F.inline(rows))
 
 
 # Debit-request modal: output field -> label aliases (case-insensitive substrings), in priority order.

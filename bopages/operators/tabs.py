@@ -27,8 +27,9 @@ def _first_per_key(arr: Column, key: str) -> Column:
     return A.first_per_key(arr, key)
 
 
-def _posexplode(df: DataFrame, arr: Column, *keep: str) -> DataFrame:
-    return df.select(*keep, F.posexplode(arr).alias("pos", "x")).withColumn("pos", F.col("pos").cast("int"))
+def _rows(df: DataFrame, arr: Column, fields: list[str], *keep: str) -> DataFrame:
+    """One row per element of ``arr`` with its position and the listed fields."""
+    return df.select(*keep, A.inline_rows(arr, fields))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -70,7 +71,7 @@ def logistic_documents(pages: DataFrame) -> DataFrame:
         )
 
     docs = F.filter(F.transform(anchors, doc), lambda d: d["keep"])
-    return _posexplode(pages, docs, "nr").select("nr", "pos", "x.url", "x.label", "x.type")
+    return _rows(pages, docs, ["url", "label", "type"], "nr")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -127,7 +128,7 @@ def template_variables(pages: DataFrame) -> DataFrame:
             lambda x: F.struct(x["seq"].alias("seq"), x["variable"].alias("variable"), x["expr"].alias("expr")),
         )
     )
-    return _posexplode(staged, firsts, "nr").select("nr", "pos", "x.variable", "x.expr")
+    return _rows(staged, firsts, ["variable", "expr"], "nr")
 
 
 def _raw_info_pairs() -> Column:
@@ -194,8 +195,8 @@ def info_fields(pages: DataFrame) -> DataFrame:
     """Info tab pairs with ``value_num``: the script total a template names, else the amount read."""
     totals = script_totals_columns(F.col("html"))
     with_totals = with_info_pairs(pages).withColumn("_t", F.struct(*[c.alias(n) for n, c in totals.items()]))
-    staged = _posexplode(with_totals, F.col("pairs"), "nr", "_t")
-    value = F.col("x.value")
+    staged = _rows(with_totals, F.col("pairs"), ["key", "value"], "nr", "_t")
+    value = F.col("value")
     name = template_total_name(value)
     resolved = F.when(name == "totaltax", F.col("_t.totaltax")).when(name == "totalprice", F.col("_t.totalprice")).when(
         name == "shippingprice", F.col("_t.shippingprice")
@@ -203,7 +204,7 @@ def info_fields(pages: DataFrame) -> DataFrame:
     return staged.select(
         "nr",
         "pos",
-        F.col("x.key").alias("key"),
+        "key",
         value.alias("value_text"),
         F.when(has_template(value), resolved).otherwise(T.amount(value)).alias("value_num"),
     )
@@ -270,7 +271,7 @@ def purchase_lines(pages: DataFrame) -> DataFrame:
     rows = F.filter(F.transform(N.select(row_pred), from_row), useful)
     items = F.filter(F.transform(N.select(item_pred), from_item), useful)
     lines = F.when(F.size(rows) > 0, rows).otherwise(items)
-    return _posexplode(pages, lines, "nr").select("nr", "pos", "x.name", "x.amount", "x.quantity", "x.date")
+    return _rows(pages, lines, ["name", "amount", "quantity", "date"], "nr")
 
 
 def order_totals(pages: DataFrame) -> DataFrame:

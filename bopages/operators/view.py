@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bopages import rules
+from bopages.functions import arrays as A
 from bopages.functions import blobs as B
 from bopages.functions import nodes as N
 from bopages.functions import text as T
@@ -140,14 +141,7 @@ def with_blobs(pages: DataFrame) -> DataFrame:
 
 def embedded_blobs(pages: DataFrame) -> DataFrame:
     """One row per decoded blob: page, position among kept blobs, key, JSON flag and payload."""
-    return with_blobs(pages).select("nr", "page_type", F.posexplode("blobs").alias("pos", "b")).select(
-        "nr",
-        "page_type",
-        F.col("pos").cast("int").alias("pos"),
-        F.col("b.key").alias("key"),
-        F.col("b.is_json").alias("is_json"),
-        F.col("b.payload").alias("payload"),
-    )
+    return with_blobs(pages).select("nr", "page_type", A.inline_rows(F.col("blobs"), ["key", "is_json", "payload"]))
 
 
 def snippet() -> Column:
