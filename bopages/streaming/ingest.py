@@ -39,6 +39,17 @@ def _version(base: str, kind: str, batch_id: int) -> str:
     return f"{base}/state/{kind}/v={batch_id:010d}"
 
 
+def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
+    """Highest micro-batch id recorded as committed in a streaming checkpoint, or None."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    ids = [int(st.getPath().getName()) for st in fs.listStatus(path) if st.getPath().getName().isdigit()]
+    return max(ids) if ids else None
+
+
 class IngestStream:
     """Run the ingest over a capture stream; ``run()`` drains it and returns the final run table."""
 
@@ -47,7 +58,6 @@ class IngestStream:
         self.root = root.rstrip("/")
         self.base = _work_dir(spark, "incremental-ingest", work_dir)
         self.files_per_trigger = files_per_trigger
-        self.last_batch: int | None = None
 
     def _previous(self, kind: str, batch_id: int) -> DataFrame:
         if batch_id == 0:
@@ -80,7 +90,6 @@ class IngestStream:
         )
         progress = S.progress_merge(self._previous("progress", batch_id), marks)
         progress.write.mode("overwrite").parquet(_version(self.base, "progress", batch_id))
-        self.last_batch = batch_id
 
     def run(self) -> DataFrame:
         stream = read_stream(self.spark, self.root, "captures", self.files_per_trigger)
@@ -91,9 +100,10 @@ class IngestStream:
             .start()
         )
         query.awaitTermination()
-        if self.last_batch is None:
+        last = last_committed_batch(self.spark, f"{self.base}/checkpoint")
+        if last is None:
             return common.table(self.spark, self.root, "runs").select(*ING.RUN_COLUMNS)
-        return self.spark.read.parquet(_version(self.base, "runs", self.last_batch)).select(*ING.RUN_COLUMNS)
+        return self.spark.read.parquet(_version(self.base, "runs", last)).select(*ING.RUN_COLUMNS)
 
 
 def incremental_ingest(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
@@ -140,7 +150,6 @@ class MetricsStream:
         self.root = root.rstrip("/")
         self.base = _work_dir(spark, "metrics-stream", work_dir)
         self.files_per_trigger = files_per_trigger
-        self.last_batch: int | None = None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -152,7 +161,6 @@ class MetricsStream:
             previous = spark.read.parquet(_version(self.base, "metrics", batch_id - 1))
             fresh = previous.join(touched, "run_id", "left_anti").unionByName(fresh)
         fresh.write.mode("overwrite").parquet(_version(self.base, "metrics", batch_id))
-        self.last_batch = batch_id
 
     def run(self) -> DataFrame:
         stream = read_stream(self.spark, self.root, "outcomes", self.files_per_trigger)
@@ -163,9 +171,10 @@ class MetricsStream:
             .start()
         )
         query.awaitTermination()
-        if self.last_batch is None:
+        last = last_committed_batch(self.spark, f"{self.base}/checkpoint")
+        if last is None:
             return metrics_snapshots(self.spark.createDataFrame([], schema("outcomes")))
-        return self.spark.read.parquet(_version(self.base, "metrics", self.last_batch))
+        return self.spark.read.parquet(_version(self.base, "metrics", last))
 
 
 def metrics_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
