@@ -56,23 +56,29 @@ def resolve(target: Column, base: str = rules.SITE_BASE) -> Column:
     """
     scheme = base.split("://", 1)[0]
     t = T.strip(target)
-    rel_path = _part(t, 3)
-    relative = F.concat(F.lit(base), remove_dot_segments(rel_path), _part(t, 4), _part(t, 5))
+    # Relative references are joined the way URL parsers do it, which drops tabs and line breaks.
+    rel = F.regexp_replace(t, "[\t\r\n]", "")
+    rel_path = _part(rel, 3)
+    relative = F.concat(F.lit(base), remove_dot_segments(rel_path), _part(rel, 4), _part(rel, 5))
     # A reference holding only ?query or #fragment keeps the base path (which is empty).
-    only_suffix = (rel_path == "") & (_part(t, 1) == "") & (_part(t, 2) == "")
+    only_suffix = (rel_path == "") & (_part(rel, 1) == "") & (_part(rel, 2) == "")
     out = (
         F.when(t.startswith("http://") | t.startswith("https://"), t)
         .when(t.startswith("//"), F.concat(F.lit(scheme + ":"), t))
         .when(t.startswith("/"), F.concat(F.lit(base), t))
         .when(t.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), t)
-        .when(only_suffix, F.concat(F.lit(base), _part(t, 4), _part(t, 5)))
+        .when(only_suffix, F.concat(F.lit(base), _part(rel, 4), _part(rel, 5)))
         .otherwise(relative)
     )
     return F.when(~is_dropped_target(target), out)
 
 
 def canonical(url: Column) -> Column:
-    """Canonical form: doubled ``/digi/`` and ``/com/`` collapsed, ``;params`` dropped, empty ``?``/``#`` dropped."""
+    """Canonical form: doubled ``/digi/`` and ``/com/`` collapsed, ``;params`` dropped, empty ``?``/``#`` dropped.
+
+    Tabs and line breaks are removed first, as URL parsers do.
+    """
+    url = F.regexp_replace(url, "[\t\r\n]", "")
     scheme = _part(url, 1)
     authority = _part(url, 2)
     path = _part(url, 3)

@@ -11,9 +11,12 @@ from bopages.sources.tables import read_table
 
 
 def prepare(spark: SparkSession) -> None:
-    """Session settings the jobs depend on."""
+    """Session settings the jobs depend on (set per job, so a session made elsewhere works too)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
+    # Pages reach 1.5 MB and their node arrays are larger still: keep Arrow batches short so a
+    # Python worker holds a bounded amount of page data at a time.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -57,5 +60,5 @@ def dom_modals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def usable_views(spark: SparkSession, root: str) -> DataFrame:
-    """Latest main page per sale, status 200 and non-empty."""
-    return C.usable(C.latest_views(captures(spark, root)))
+    """Latest capture of every main-page URL, status 200 and non-empty."""
+    return usable_pages(spark, root, "view")

@@ -13,7 +13,7 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Pages can be large; keep Arrow batches small so a Python worker never holds many of them.
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
     "spark.ui.enabled": "false",
     # JSON objects with a repeated key keep the last value, as JSON readers usually do.
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
