@@ -377,3 +377,51 @@ SELECT nr, status_code, outcome, (status_code IS NULL OR status_code IN (429, 50
        outcome NOT IN ('ok', 'not_found') AS pending
 FROM o
 """
+
+_LATEST_PER_URL_SQL = """
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, attempt DESC, status_code DESC NULLS LAST,
+                                  html DESC NULLS LAST, nr DESC, final_url DESC NULLS LAST, run_id DESC, error DESC NULLS LAST) AS rn
+    FROM captures) WHERE rn = 1"""
+
+_POPUP_PHRASES_SQL = """(
+    CAST(coalesce(regexp_matches(lower(html), 'double session'), false) AS INT)
+  + CAST(coalesce(regexp_matches(lower(html), 'deuxième session.*active'), false) AS INT)
+  + CAST(coalesce(regexp_matches(lower(html), 'session en trop'), false) AS INT)
+  + CAST(coalesce(regexp_matches(lower(html), 'quittez et reconnectez'), false) AS INT)
+  + CAST(coalesce(regexp_matches(lower(html), 'fermer la session'), false) AS INT))"""
+
+PAGE_FACTS_SQL = f"""
+WITH l AS ({_LATEST_PER_URL_SQL})
+SELECT nr,
+  CASE WHEN contains(url, 'viewLogistic') THEN 'logistic' WHEN contains(url, 'viewPayment') THEN 'payment'
+       WHEN contains(url, 'viewInfos') THEN 'infos' WHEN contains(url, 'viewOrders') THEN 'orders' ELSE 'view' END AS page_type,
+  url, coalesce(final_url, url) AS final_url, status_code,
+  CAST(coalesce(octet_length(encode(html)), 0) AS INTEGER) AS content_length,
+  CASE WHEN length(html) > 0 THEN substr(sha256(html), 1, 16) END AS html_hash,
+  CASE WHEN status_code IS NULL THEN 'no_response' WHEN html IS NULL OR html = '' THEN 'no_html_content'
+       WHEN {_POPUP_PHRASES_SQL} >= 2 THEN 'double_session_popup' END AS flag,
+  (status_code IS NULL) = false AND NOT (html IS NULL OR html = '') AND {_POPUP_PHRASES_SQL} < 2 AND status_code = 200 AS extractable
+FROM l WHERE NOT (contains(url, 'viewPaymentRequestInfos') OR contains(url, 'viewTransaction'))
+"""
+
+PAGE_FINGERPRINTS_SQL = """
+WITH b AS (
+  SELECT url, substr(sha256(html), 1, 16) AS h, CAST(octet_length(encode(html)) AS INTEGER) AS n, fetched_at, attempt, status_code
+  FROM captures WHERE length(html) > 0)
+SELECT url, count(*) AS n_bodies, count(DISTINCT h) AS n_distinct,
+       arg_max(h, (fetched_at, attempt, coalesce(status_code, -1), h)) AS latest_hash,
+       arg_max(n, (fetched_at, attempt, coalesce(status_code, -1), h)) AS latest_length
+FROM b GROUP BY url
+"""
+
+INTERSTITIAL_PAGES_SQL = f"""
+SELECT nr, url, fetched_at, run_id, CAST({_POPUP_PHRASES_SQL} AS INTEGER) AS phrases
+FROM captures WHERE {_POPUP_PHRASES_SQL} >= 2
+"""
+
+CAPTURE_SCAN_SQL = """
+SELECT *, (nr IS NOT NULL AND url IS NOT NULL AND fetched_at IS NOT NULL AND coalesce(attempt >= 1, false)
+           AND coalesce(status_code BETWEEN 100 AND 599, status_code IS NULL)) AS valid
+FROM captures
+"""

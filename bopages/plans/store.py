@@ -321,3 +321,15 @@ SELECT page_type, count(*) AS n_rows, count(content_length) AS n_with_length,
        count(*) FILTER (WHERE content_length IS NULL) AS n_without_length
 FROM stored_pages GROUP BY page_type
 """
+
+DEDUPE_STORED_PAGES_SQL = """
+SELECT nr, page_type, run_id, url, final_url, status_code, html_hash, content_length, fetch_error, stored_at,
+       CAST(n - 1 AS INTEGER) AS n_dropped
+FROM (
+  SELECT *, count(*) OVER (PARTITION BY nr, page_type) AS n,
+         row_number() OVER (PARTITION BY nr, page_type ORDER BY stored_at DESC, run_id DESC NULLS LAST, url DESC NULLS LAST,
+                            final_url DESC NULLS LAST, status_code DESC NULLS LAST, html_hash DESC NULLS LAST,
+                            content_length DESC NULLS LAST, fetch_error DESC NULLS LAST) AS rn
+  FROM stored_pages)
+WHERE rn = 1
+"""

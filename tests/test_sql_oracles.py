@@ -25,6 +25,11 @@ CASES = [
     ("capture_daily_health", pages.capture_daily_health, pages.CAPTURE_DAILY_HEALTH_SQL),
     ("latest_capture", pages.latest_capture, pages.LATEST_CAPTURE_SQL),
     ("response_outcomes", pages.response_outcomes, pages.RESPONSE_OUTCOMES_SQL),
+    ("page_facts", pages.page_facts, pages.PAGE_FACTS_SQL),
+    ("page_fingerprints", pages.page_fingerprints, pages.PAGE_FINGERPRINTS_SQL),
+    ("interstitial_pages", pages.interstitial_pages, pages.INTERSTITIAL_PAGES_SQL),
+    ("capture_scan", pages.capture_scan, pages.CAPTURE_SCAN_SQL),
+    ("dedupe_stored_pages", store.dedupe_stored_pages, store.DEDUPE_STORED_PAGES_SQL),
 ]
 
 
