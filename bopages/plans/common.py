@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import uuid
+
 from bopages.operators import captures as C
 from bopages.operators.dom import with_dom
+from bopages.session import checkpoint_dir
 from bopages.sources.tables import read_table
 
 
@@ -17,6 +20,9 @@ def prepare(spark: SparkSession) -> None:
     # Pages reach 1.5 MB and their node arrays are larger still: keep Arrow batches short so a
     # Python worker holds a bounded amount of page data at a time.
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
+    # Page parsing costs CPU per byte: let small staged files spread over several read tasks
+    # instead of being packed into one split (large files split as usual).
+    spark.conf.set("spark.sql.files.openCostInBytes", str(256 * 1024))
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -62,3 +68,23 @@ def dom_modals(spark: SparkSession, root: str) -> DataFrame:
 def usable_views(spark: SparkSession, root: str) -> DataFrame:
     """Latest capture of every main-page URL, status 200 and non-empty."""
     return usable_pages(spark, root, "view")
+
+
+def stage(spark: SparkSession, df: DataFrame, name: str, partition_by: str | None = "page_type") -> DataFrame:
+    """Write an intermediate table once and read it back, cutting the lineage.
+
+    Jobs that branch over several page kinds use it so that the capture table is read and
+    shuffled once and every branch reads only its own partition (a substring filter on the URL
+    cannot skip Parquet row groups).  The table goes under ``spark.checkpoint.dir``, which a
+    cluster points at shared storage.
+    """
+    prepare(spark)
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(path)
+    return spark.read.parquet(path)
+
+
+def staged_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Latest capture of every URL, staged once and partitioned by page type."""
+    return stage(spark, latest(spark, root), "latest-captures")
