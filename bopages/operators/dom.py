@@ -4,7 +4,7 @@ Spark has no HTML parser, so this is the one place where page bytes go through P
 page becomes a struct holding
 
 * ``pieces``: the page's text nodes, each trimmed, empty ones dropped, in document order;
-* ``visible``: for each piece, whether it is body text (not head, script or style);
+* ``visible``: for each piece, whether it is text (not script or style contents);
 * ``nodes``: every element in document (pre-)order with its index ``i``, the index ``e`` of its
   last descendant, its parent ``p`` (-1 at the root), tag, attributes, and the range
   ``[ps, pe)`` of pieces it contains;
@@ -43,7 +43,7 @@ _IMPLIED = {
     "th": (frozenset(["td", "th"]), frozenset(["tr", "table"])),
     "option": (frozenset(["option"]), frozenset(["select", "datalist"])),
 }
-_HIDDEN = frozenset(["script", "style", "head", "title", "template", "noscript"])
+_HIDDEN = frozenset(["script", "style"])
 
 
 class _Builder(HTMLParser):

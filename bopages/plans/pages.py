@@ -425,3 +425,21 @@ SELECT *, (nr IS NOT NULL AND url IS NOT NULL AND fetched_at IS NOT NULL AND coa
            AND coalesce(status_code BETWEEN 100 AND 599, status_code IS NULL)) AS valid
 FROM captures
 """
+
+LOGIN_PAGES_SQL = f"""
+SELECT nr, url, fetched_at,
+  coalesce(status_code = 302, false)
+  OR coalesce(contains(lower(final_url), 'login') OR contains(lower(final_url), 'connexion'), false)
+  OR coalesce(regexp_matches(lower(html), '(?i)<title[^>]*>.*connexion.*</title>')
+           OR regexp_matches(lower(html), '(?i)<h1[^>]*>.*se connecter.*</h1>')
+           OR regexp_matches(lower(html), '(?i)<h2[^>]*>.*connexion.*</h2>')
+           OR regexp_matches(lower(html), '(?i)name=["'']username["'']')
+           OR regexp_matches(lower(html), '(?i)name=["'']password["'']')
+           OR regexp_matches(lower(html), '(?i)id=["'']login["'']')
+           OR regexp_matches(lower(html), '(?i)class=["''][^"'']*login[^"'']*["'']'), false)
+  OR coalesce(CAST(contains(lower(html), 'se connecter') AS INT) + CAST(contains(lower(html), 'connexion') AS INT)
+            + CAST(contains(lower(html), 'identifiant') AS INT) + CAST(contains(lower(html), 'mot de passe') AS INT) >= 2, false)
+  OR coalesce({_POPUP_PHRASES_SQL} >= 2, false) AS is_login,
+  coalesce({_POPUP_PHRASES_SQL} >= 2, false) AS is_popup
+FROM captures
+"""

@@ -29,6 +29,7 @@ CASES = [
     ("page_fingerprints", pages.page_fingerprints, pages.PAGE_FINGERPRINTS_SQL),
     ("interstitial_pages", pages.interstitial_pages, pages.INTERSTITIAL_PAGES_SQL),
     ("capture_scan", pages.capture_scan, pages.CAPTURE_SCAN_SQL),
+    ("login_pages", pages.login_pages, pages.LOGIN_PAGES_SQL),
     ("dedupe_stored_pages", store.dedupe_stored_pages, store.DEDUPE_STORED_PAGES_SQL),
 ]
 
