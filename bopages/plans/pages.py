@@ -443,3 +443,65 @@ SELECT nr, url, fetched_at,
   coalesce({_POPUP_PHRASES_SQL} >= 2, false) AS is_popup
 FROM captures
 """
+
+# White space as Java's Unicode \s sees it (RE2's \s is ASCII only).
+_WS_SQL = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+_GATED_SALES_SQL = f"""
+  SELECT nr FROM (
+    SELECT *, row_number() OVER (PARTITION BY nr ORDER BY fetched_at DESC, attempt DESC, status_code DESC NULLS LAST,
+                                  html DESC NULLS LAST, nr DESC, final_url DESC NULLS LAST, run_id DESC,
+                                  error DESC NULLS LAST, url DESC) AS rn
+    FROM captures WHERE regexp_extract(url, '^[^?#]*') LIKE '%/cto/view') v
+  WHERE rn = 1 AND status_code = 200 AND length(html) > 0 AND (
+        contains(lower(html), '<h5>location de véhicule</h5>')
+     OR regexp_matches(html, '(?i)location{_WS_SQL}+de{_WS_SQL}+véhicule')
+     OR regexp_matches(lower(html), 'type de vente.*location[_-]?subscription'))"""
+
+GATED_PAGES_SQL = f"""
+WITH l AS ({_LATEST_PER_URL_SQL})
+SELECT nr, url, CASE WHEN contains(url, 'viewLogistic') THEN 'logistic' WHEN contains(url, 'viewPayment') THEN 'payment'
+                     WHEN contains(url, 'viewInfos') THEN 'infos' ELSE 'orders' END AS page_type, status_code, fetched_at
+FROM l
+WHERE NOT (contains(url, 'viewPaymentRequestInfos') OR contains(url, 'viewTransaction'))
+  AND (contains(url, 'viewLogistic') OR contains(url, 'viewPayment') OR contains(url, 'viewInfos') OR contains(url, 'viewOrders'))
+  AND nr IN ({_GATED_SALES_SQL})
+"""
+
+_EXPECTED_SQL = f"""
+  SELECT g.nr, t.page_type, 'https://bo.example.test/digi/com/cto/' || t.path || '?nr=' || CAST(g.nr AS VARCHAR) AS url
+  FROM ({_GATED_SALES_SQL}) g,
+       (VALUES ('view', 'view', 0), ('logistic', 'viewLogistic', 1), ('payment', 'viewPayment', 2),
+               ('infos', 'viewInfos', 3), ('orders', 'viewOrders', 4)) t(page_type, path, ord)"""
+
+PAGE_STATUS_SQL = f"""
+WITH l AS ({_LATEST_PER_URL_SQL})
+SELECT e.nr, e.page_type, e.url, l.status_code, coalesce(l.final_url, e.url) AS final_url, l.url IS NOT NULL AS captured
+FROM ({_EXPECTED_SQL}) e LEFT JOIN l ON l.url = e.url
+"""
+
+MISSING_PAGES_SQL = f"""
+WITH l AS ({_LATEST_PER_URL_SQL}),
+e AS (SELECT x.*, CASE x.page_type WHEN 'view' THEN 0 WHEN 'logistic' THEN 1 WHEN 'payment' THEN 2
+                                    WHEN 'infos' THEN 3 ELSE 4 END AS ord FROM ({_EXPECTED_SQL}) x),
+a AS (SELECT e.* FROM e LEFT JOIN l ON l.url = e.url WHERE NOT coalesce(length(l.html) > 0, false))
+SELECT nr, list(page_type ORDER BY ord) AS missing, CAST(count(*) AS INTEGER) AS n_missing FROM a GROUP BY nr
+"""
+
+_SECRET_KINDS_SQL = """(VALUES
+  ('websocket', '(?i)websocketAuthToken\\s*[:=]\\s*["'']([^"'']+)["'']'),
+  ('gmkey', '(?i)gmKey["'']?\\s*[:=]\\s*["'']([^"'']+)["'']'),
+  ('access_token', '(?i)access_token["'']?\\s*[:=]\\s*["'']([^"'']+)["'']'),
+  ('refresh_token', '(?i)refresh_token["'']?\\s*[:=]\\s*["'']([^"'']+)["'']'),
+  ('bearer', '(?i)Authorization["'']?\\s*[:=]\\s*["'']Bearer\\s+([^"'']+)["'']'),
+  ('cookie', '(?i)BOSESSID=([^;,\\s]+)')) k(kind, pattern)"""
+
+SECRET_SCAN_SQL = f"""
+WITH t AS (
+  SELECT 'captures' AS source, url AS locator, html AS text FROM captures
+  UNION ALL SELECT 'errors', coalesce(url, ''), error_message FROM errors
+  UNION ALL SELECT 'errors', coalesce(url, ''), error_details FROM errors),
+h AS (SELECT t.source, t.locator, k.kind, len(regexp_extract_all(t.text, k.pattern)) AS hits
+      FROM t, {_SECRET_KINDS_SQL})
+SELECT source, locator, kind, sum(hits) AS hits FROM h WHERE hits > 0 GROUP BY ALL
+"""

@@ -333,3 +333,35 @@ FROM (
   FROM stored_pages)
 WHERE rn = 1
 """
+
+PROGRESS_UPSERT_SQL = """
+WITH marks AS (
+  SELECT nr, status, fetched_at, error, 0 AS src FROM progress
+  UNION ALL
+  SELECT nr, CASE WHEN status IN ('ok', 'not_found') THEN status ELSE 'failed' END, ts,
+         CASE WHEN status NOT IN ('ok', 'not_found')
+              THEN substr(concat_ws(' ', status, 'http ' || CAST(status_code AS VARCHAR)), 1, 500) END, 1
+  FROM outcomes),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY nr ORDER BY fetched_at DESC, src DESC,
+      CASE status WHEN 'ok' THEN 3 WHEN 'not_found' THEN 2 ELSE 1 END DESC, status DESC, error DESC NULLS LAST) AS rn
+  FROM marks)
+SELECT nr, status, fetched_at, CASE WHEN status = 'failed' THEN error END AS error FROM ranked WHERE rn = 1
+"""
+
+UPSERT_RUNS_SQL = """
+WITH r AS (SELECT arg_max(run_id, (ts, run_id)) AS run_id FROM outcomes),
+b AS (SELECT max(ts) AS bt FROM outcomes WHERE run_id = (SELECT run_id FROM r)),
+o AS (SELECT DISTINCT * FROM outcomes WHERE run_id = (SELECT run_id FROM r)),
+w AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY nr ORDER BY ts DESC, (status = 'ok') DESC, status DESC,
+                                      gate_passed DESC NULLS LAST) AS rn FROM o) WHERE rn = 1)
+SELECT coalesce(s.nr, w.nr) AS nr,
+       CASE WHEN w.nr IS NOT NULL THEN (SELECT run_id FROM r) ELSE s.run_id END AS run_id,
+       CASE WHEN w.nr IS NOT NULL THEN CASE WHEN w.status IN ('ok', 'not_found') THEN 'ok' ELSE 'failed' END ELSE s.status END AS status,
+       CASE WHEN w.nr IS NOT NULL THEN w.gate_passed ELSE s.gate_passed END AS gate_passed,
+       CASE WHEN w.nr IS NOT NULL THEN w.ts ELSE s.started_at END AS started_at,
+       CASE WHEN w.nr IS NOT NULL THEN coalesce(s.created_at, (SELECT bt FROM b)) ELSE s.created_at END AS created_at,
+       CASE WHEN w.nr IS NOT NULL THEN (SELECT bt FROM b) ELSE s.updated_at END AS updated_at
+FROM runs s FULL OUTER JOIN w ON s.nr = w.nr
+"""

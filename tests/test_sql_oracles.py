@@ -30,6 +30,12 @@ CASES = [
     ("interstitial_pages", pages.interstitial_pages, pages.INTERSTITIAL_PAGES_SQL),
     ("capture_scan", pages.capture_scan, pages.CAPTURE_SCAN_SQL),
     ("login_pages", pages.login_pages, pages.LOGIN_PAGES_SQL),
+    ("gated_pages", pages.gated_pages, pages.GATED_PAGES_SQL),
+    ("page_status", pages.page_status, pages.PAGE_STATUS_SQL),
+    ("missing_pages", pages.missing_pages, pages.MISSING_PAGES_SQL),
+    ("secret_scan", pages.secret_scan, pages.SECRET_SCAN_SQL),
+    ("progress_upsert", store.progress_upsert, store.PROGRESS_UPSERT_SQL),
+    ("upsert_runs", store.upsert_runs, store.UPSERT_RUNS_SQL),
     ("dedupe_stored_pages", store.dedupe_stored_pages, store.DEDUPE_STORED_PAGES_SQL),
 ]
 
