@@ -138,3 +138,33 @@ def upsert_records(spark: SparkSession, root: str) -> DataFrame:
     return best.select(
         "nr", F.col("w.fetched_at_text").alias("fetched_at"), "w.status", "w.hash", "w.batch_id", "w.line_no"
     )
+
+
+# --- reference SQL (DuckDB), used by the tests to check the jobs above --------------------------
+
+_VALID_RECORDS_SQL = """
+  SELECT batch_id, line_no, line,
+         CAST(json_extract_string(line, '$.nr') AS BIGINT) AS nr,
+         TRY_CAST(json_extract_string(line, '$.fetched_at') AS TIMESTAMP) AS fetched_at,
+         json_extract_string(line, '$.fetched_at') AS fetched_at_text,
+         json_extract_string(line, '$.status') AS status,
+         json_extract_string(line, '$.hash') AS hash,
+         CASE WHEN json_type(line, '$.data.gate_passed') = 'BOOLEAN'
+              THEN CAST(json_extract_string(line, '$.data.gate_passed') AS BOOLEAN) END AS gate_passed
+  FROM spool_lines
+  WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+    AND (json_type(line, '$.nr') IN ('BIGINT', 'UBIGINT')
+         OR (json_type(line, '$.nr') = 'VARCHAR' AND regexp_full_match(json_extract_string(line, '$.nr'), '-?[0-9]+')))"""
+
+SPOOL_REPLAY_SQL = f"""
+WITH v AS ({_VALID_RECORDS_SQL}),
+r AS (SELECT *, count(*) OVER (PARTITION BY nr) AS n_lines,
+             row_number() OVER (PARTITION BY nr ORDER BY fetched_at DESC NULLS LAST, batch_id DESC, line_no DESC) AS rn FROM v)
+SELECT nr, fetched_at, status, hash, gate_passed, batch_id, n_lines FROM r WHERE rn = 1
+"""
+
+UPSERT_RECORDS_SQL = f"""
+WITH v AS ({_VALID_RECORDS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY nr ORDER BY batch_id DESC, line_no DESC) AS rn FROM v)
+SELECT nr, fetched_at_text AS fetched_at, status, hash, batch_id, line_no FROM r WHERE rn = 1
+"""

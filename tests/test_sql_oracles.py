@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from bopages.plans import logs, pages, store
+from bopages.plans import logs, pages, spool, store
 from tests.conftest import rows_of
 
 TABLES = ["captures", "outcomes", "progress", "runs", "stored_pages", "errors", "metrics", "spool_lines"]
@@ -36,6 +36,8 @@ CASES = [
     ("secret_scan", pages.secret_scan, pages.SECRET_SCAN_SQL),
     ("progress_upsert", store.progress_upsert, store.PROGRESS_UPSERT_SQL),
     ("upsert_runs", store.upsert_runs, store.UPSERT_RUNS_SQL),
+    ("spool_replay", spool.spool_replay, spool.SPOOL_REPLAY_SQL),
+    ("upsert_records", spool.upsert_records, spool.UPSERT_RECORDS_SQL),
     ("dedupe_stored_pages", store.dedupe_stored_pages, store.DEDUPE_STORED_PAGES_SQL),
 ]
 
