@@ -505,3 +505,36 @@ h AS (SELECT t.source, t.locator, k.kind, len(regexp_extract_all(t.text, k.patte
       FROM t, {_SECRET_KINDS_SQL})
 SELECT source, locator, kind, sum(hits) AS hits FROM h WHERE hits > 0 GROUP BY ALL
 """
+
+_REDACT_STEPS = [
+    (r"""(?i)digiSuiteVars\.websocketAuthToken\s*[:=]\s*["'']([^"'']+)["'']""", 'digiSuiteVars.websocketAuthToken = "[REDACTED]"'),
+    (r"""(?i)gmKey["'']?\s*[:=]\s*["'']([^"'']+)["'']""", 'gmKey = "[REDACTED]"'),
+    (r"""(?i)access_token["'']?\s*[:=]\s*["'']([^"'']+)["'']""", 'access_token = "[REDACTED]"'),
+    (r"""(?i)refresh_token["'']?\s*[:=]\s*["'']([^"'']+)["'']""", 'refresh_token = "[REDACTED]"'),
+    (r"""(?i)Authorization["'']?\s*[:=]\s*["'']Bearer\s+([^"'']+)["'']""", 'Authorization = "Bearer [REDACTED]"'),
+    (r"""(?i)BOSESSID=([^;,\s]+)""", "BOSESSID=[REDACTED]"),
+]
+
+
+def _redact_sql() -> str:
+    """Nested rewrites t0 -> t6 over column ``text`` with the number of matches at each step."""
+    steps = ["SELECT source, locator, text AS t0 FROM texts"]
+    counts = []
+    for k, (pattern, replacement) in enumerate(_REDACT_STEPS):
+        prev = f"t{k}"
+        steps.append(
+            f"SELECT *, regexp_replace({prev}, '{pattern}', '{replacement}', 'g') AS t{k + 1}, "
+            f"coalesce(len(regexp_extract_all({prev}, '{pattern}')), 0) AS c{k + 1} FROM s{k}"
+        )
+        counts.append(f"c{k + 1}")
+    ctes = ",\n".join(f"s{k} AS ({q})" for k, q in enumerate(steps))
+    return f"""
+WITH texts AS (
+  SELECT 'captures' AS source, url AS locator, html AS text FROM captures
+  UNION ALL SELECT 'errors', run_id, error_message FROM errors),
+{ctes}
+SELECT source, locator, t6 AS redacted, CAST({' + '.join(counts)} AS INTEGER) AS n_rewrites FROM s6
+"""
+
+
+REDACT_TEXT_SQL = _redact_sql()

@@ -168,3 +168,17 @@ WITH v AS ({_VALID_RECORDS_SQL}),
 r AS (SELECT *, row_number() OVER (PARTITION BY nr ORDER BY batch_id DESC, line_no DESC) AS rn FROM v)
 SELECT nr, fetched_at_text AS fetched_at, status, hash, batch_id, line_no FROM r WHERE rn = 1
 """
+
+JSONL_SCAN_SQL = """
+SELECT batch_id, line_no,
+       CASE WHEN json_type(line, '$.nr') IN ('BIGINT', 'UBIGINT')
+                 OR (json_type(line, '$.nr') = 'VARCHAR' AND regexp_full_match(json_extract_string(line, '$.nr'), '-?[0-9]+'))
+            THEN CAST(json_extract_string(line, '$.nr') AS BIGINT) END AS nr,
+       TRY_CAST(json_extract_string(line, '$.fetched_at') AS TIMESTAMP) AS fetched_at,
+       json_extract_string(line, '$.status') AS status,
+       json_extract_string(line, '$.hash') AS hash,
+       CASE WHEN json_type(line, '$.data') = 'OBJECT' THEN CAST(json_extract(line, '$.data') AS VARCHAR) END AS data,
+       CASE WHEN json_type(line, '$.raw') = 'OBJECT' THEN CAST(json_extract(line, '$.raw') AS VARCHAR) END AS raw
+FROM spool_lines
+WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+"""

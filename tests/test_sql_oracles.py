@@ -38,6 +38,8 @@ CASES = [
     ("upsert_runs", store.upsert_runs, store.UPSERT_RUNS_SQL),
     ("spool_replay", spool.spool_replay, spool.SPOOL_REPLAY_SQL),
     ("upsert_records", spool.upsert_records, spool.UPSERT_RECORDS_SQL),
+    ("jsonl_scan", spool.jsonl_scan, spool.JSONL_SCAN_SQL),
+    ("redact_text", pages.redact_text, pages.REDACT_TEXT_SQL),
     ("dedupe_stored_pages", store.dedupe_stored_pages, store.DEDUPE_STORED_PAGES_SQL),
 ]
 
