@@ -56,3 +56,42 @@ def read_stream(spark: SparkSession, root: str, name: str, files_per_trigger: in
     if fs.getFileStatus(jvm_path).isFile():
         return reader.option("pathGlobFilter", jvm_path.getName()).parquet(str(jvm_path.getParent().toString()))
     return reader.parquet(path)
+
+
+# Page kinds of a capture tree: file name stem -> URL path under the site base.
+TREE_PAGES = {
+    "view": "/digi/com/cto/view?nr={nr}",
+    "logistic": "/digi/com/cto/viewLogistic?nr={nr}",
+    "payment": "/digi/com/cto/viewPayment?nr={nr}",
+    "infos": "/digi/com/cto/viewInfos?nr={nr}",
+    "orders": "/digi/com/cto/viewOrders?nr={nr}",
+}
+
+
+def read_capture_tree(spark: SparkSession, root: str, run_id: str, base: str = "https://bo.example.test") -> DataFrame:
+    """Read landed pages stored as ``{root}/{nr}/pages/{type}.html.gz`` as capture rows.
+
+    Each file is one response body (gzip is decompressed by the reader); the sale number and
+    page type come from the path, the fetch time from the file's modification time.  Files are
+    read whole, one row per file, so the read is spread over the files.
+    """
+    raw = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(root)
+    path = F.col("_metadata.file_path")
+    nr = F.regexp_extract(path, r"/([0-9]+)/pages/[^/]+$", 1).try_cast("bigint")
+    kind = F.regexp_extract(path, r"/pages/([A-Za-z]+)\.html(\.gz)?$", 1)
+    template = F.element_at(F.create_map(*[x for k, v in TREE_PAGES.items() for x in (F.lit(k), F.lit(base + v))]), kind)
+    url = F.replace(template, F.lit("{nr}"), nr.cast("string"))
+    rows = raw.select(
+        nr.alias("nr"),
+        url.alias("url"),
+        url.alias("final_url"),
+        F.lit(200).alias("status_code"),
+        F.col("value").alias("html"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.lit(run_id).alias("run_id"),
+        F.lit(1).alias("attempt"),
+        F.lit(None).cast("string").alias("error"),
+    )
+    return rows.filter(F.col("nr").isNotNull() & F.col("url").isNotNull()).select(
+        [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema("captures").fields]
+    )
