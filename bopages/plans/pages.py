@@ -321,15 +321,20 @@ def secret_scan(spark: SparkSession, root: str) -> DataFrame:
 
 # --- reference SQL (DuckDB), used by the tests to check the jobs above --------------------------
 
-_PAGE_TYPE_SQL = """CASE
-    WHEN contains(url, 'viewPaymentRequestInfos') THEN 'payment_request_modal'
-    WHEN contains(url, 'viewTransaction') THEN 'transaction_modal'
-    WHEN contains(url, 'viewLogistic') THEN 'logistic'
-    WHEN contains(url, 'viewPayment') THEN 'payment'
-    WHEN contains(url, 'viewInfos') THEN 'infos'
-    WHEN contains(url, 'viewOrders') THEN 'orders'
+def _page_type_sql(col: str = "url") -> str:
+    """SQL CASE giving the page type of a URL column, modals first."""
+    return f"""CASE
+    WHEN contains({col}, 'viewPaymentRequestInfos') THEN 'payment_request_modal'
+    WHEN contains({col}, 'viewTransaction') THEN 'transaction_modal'
+    WHEN contains({col}, 'viewLogistic') THEN 'logistic'
+    WHEN contains({col}, 'viewPayment') THEN 'payment'
+    WHEN contains({col}, 'viewInfos') THEN 'infos'
+    WHEN contains({col}, 'viewOrders') THEN 'orders'
     ELSE 'view' END"""
 
+
+_PAGE_TYPE_SQL = _page_type_sql()
+
 PAGE_ROUTING_SQL = f"""
 SELECT url, {_PAGE_TYPE_SQL} AS page_type,
        CASE WHEN contains(url, 'viewPaymentRequestInfos') OR contains(url, 'viewTransaction')
@@ -538,3 +543,45 @@ SELECT source, locator, t6 AS redacted, CAST({' + '.join(counts)} AS INTEGER) AS
 
 
 REDACT_TEXT_SQL = _redact_sql()
+
+
+def capture_retry_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and URL with a retryable failure: when it first failed, how often, and when it recovered.
+
+    A failure is a capture without a response or with status 429, 500, 502, 503 or 504; the
+    recovery is the first status-200 capture of the same URL in the same run after the first
+    failure (NULL when the run never recovered it).  Used to tune the fetcher's back-off.
+    """
+    caps = common.captures(spark, root).select("run_id", "url", "fetched_at", "status_code")
+    failed = F.col("status_code").isNull() | F.col("status_code").isin(*rules.RETRYABLE_STATUS)
+    first = caps.filter(failed).groupBy("run_id", "url").agg(
+        F.min("fetched_at").alias("first_failure_at"), F.count(F.lit(1)).alias("n_failures")
+    )
+    ok = caps.filter(F.col("status_code") == 200).select("run_id", "url", F.col("fetched_at").alias("ok_at"))
+    recovered = first.join(ok, ["run_id", "url"]).filter(F.col("ok_at") > F.col("first_failure_at")).groupBy(
+        "run_id", "url"
+    ).agg(F.min("ok_at").alias("recovered_at"))
+    out = first.join(recovered, ["run_id", "url"], "left")
+    return out.select(
+        "run_id",
+        "url",
+        U.page_type(F.col("url")).alias("page_type"),
+        "first_failure_at",
+        "n_failures",
+        "recovered_at",
+        ((F.unix_micros("recovered_at") - F.unix_micros("first_failure_at")) / F.lit(1e6)).alias("latency_s"),
+    )
+
+
+CAPTURE_RETRY_LATENCY_SQL = f"""
+WITH f AS (
+  SELECT run_id, url, min(fetched_at) AS first_failure_at, count(*) AS n_failures FROM captures
+  WHERE status_code IS NULL OR status_code IN (429, 500, 502, 503, 504) GROUP BY run_id, url),
+r AS (
+  SELECT f.run_id, f.url, min(c.fetched_at) AS recovered_at FROM f JOIN captures c
+    ON c.run_id = f.run_id AND c.url = f.url AND c.status_code = 200 AND c.fetched_at > f.first_failure_at
+  GROUP BY f.run_id, f.url)
+SELECT f.run_id, f.url, {_page_type_sql("f.url")} AS page_type, f.first_failure_at, f.n_failures, r.recovered_at,
+       epoch(r.recovered_at) - epoch(f.first_failure_at) AS latency_s
+FROM f LEFT JOIN r ON r.run_id = f.run_id AND r.url = f.url
+"""

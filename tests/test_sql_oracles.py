@@ -40,6 +40,7 @@ CASES = [
     ("upsert_records", spool.upsert_records, spool.UPSERT_RECORDS_SQL),
     ("jsonl_scan", spool.jsonl_scan, spool.JSONL_SCAN_SQL),
     ("redact_text", pages.redact_text, pages.REDACT_TEXT_SQL),
+    ("capture_retry_latency", pages.capture_retry_latency, pages.CAPTURE_RETRY_LATENCY_SQL),
     ("dedupe_stored_pages", store.dedupe_stored_pages, store.DEDUPE_STORED_PAGES_SQL),
 ]
 
