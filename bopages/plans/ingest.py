@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from bopages.functions import redact as R
 from bopages.functions import urls as U
+from bopages.operators import basket as B
 from bopages.operators import captures as C
 from bopages.plans import common
 from bopages.plans import documents as DOC
+from bopages.plans import logs as LOGS
 from bopages.plans import store as S
 
 RUN_COLUMNS = ["nr", "run_id", "status", "gate_passed", "gate_reason", "started_at", "created_at", "updated_at"]
@@ -64,13 +66,37 @@ def batch_page_rows(captures: DataFrame) -> DataFrame:
     return S.page_rows(latest.join(gated, "nr", "left_semi"), F.col("run_id"))
 
 
+def fetch_error_rows(captures: DataFrame) -> DataFrame:
+    """Error-log rows for the batch's failed fetches (captures carrying client error text)."""
+    failed = captures.filter(F.col("error").isNotNull()).select(
+        "run_id",
+        "nr",
+        F.lit(None).cast("string").alias("error_type"),
+        F.col("error").alias("error_message"),
+        F.lit(None).cast("string").alias("error_details"),
+        U.page_type(F.col("url")).alias("page_type"),
+        "url",
+        F.col("fetched_at").alias("occurred_at"),
+    )
+    return LOGS.error_rows(failed)
+
+
+def batch_children(captures: DataFrame) -> dict[str, DataFrame]:
+    """Child tables rebuilt for the batch's sales that need no page parse: basket lines."""
+    views = C.usable(C.latest_pages(captures)).filter(F.col("page_type") == "view")
+    lines = B.harmonise(B.basket_lines(views)).drop("item")
+    return {"basket_lines": lines}
+
+
 def write_ingest(spark: SparkSession, captures: DataFrame, stored_runs: DataFrame, stored_pages: DataFrame,
                  progress: DataFrame, out: str, batch_time=None, children: dict[str, DataFrame] | None = None) -> dict[str, str]:
     """Persist one batch under ``out``: pages and child tables first, then runs, progress last.
 
-    Child tables (``nr``-keyed DataFrames) replace the rows of the batch's sales.  Text columns
-    named ``html``, ``error`` or ``error_message`` are redacted before writing.  Each table goes
-    to its own folder, so a rerun of the same batch rewrites identical contents.
+    Child tables (``nr``-keyed DataFrames, by default ``batch_children``) replace the rows of the
+    batch's sales.  Text columns named ``html``, ``error`` or ``error_message`` are redacted before
+    writing, and failed fetches are appended to the error log classified and redacted.  Each
+    table goes to its own folder, so a rerun of the same batch rewrites identical contents (the
+    error log is append-only by design).
     """
     out = out.rstrip("/")
     batch_time = batch_time if batch_time is not None else default_batch_time(captures)
@@ -82,7 +108,7 @@ def write_ingest(spark: SparkSession, captures: DataFrame, stored_runs: DataFram
     paths["pages"] = f"{out}/stored_pages"
     pages.write.mode("overwrite").parquet(paths["pages"])
 
-    for name, table in (children or {}).items():
+    for name, table in (children if children is not None else batch_children(captures)).items():
         redacted = table
         for col in ("html", "error", "error_message"):
             if col in table.columns:
@@ -90,6 +116,9 @@ def write_ingest(spark: SparkSession, captures: DataFrame, stored_runs: DataFram
         paths[name] = f"{out}/{name}"
         redacted.join(batch_sales.select("nr"), "nr", "left_semi").write.mode("overwrite").parquet(paths[name])
 
+    paths["errors"] = f"{out}/errors"
+    LOGS.append_error_log(fetch_error_rows(captures), paths["errors"])
+
     runs = build_run_rows(stored_runs, captures, batch_time)
     paths["runs"] = f"{out}/runs"
     runs.write.mode("overwrite").parquet(paths["runs"])

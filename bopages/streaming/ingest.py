@@ -64,6 +64,9 @@ class IngestStream:
             return common.table(self.spark, self.root, "runs" if kind == "runs" else kind)
         return self.spark.read.parquet(_version(self.base, kind, batch_id - 1))
 
+    def _previous_child(self, name: str, batch_id: int) -> DataFrame | None:
+        return None if batch_id == 0 else self.spark.read.parquet(_version(self.base, name, batch_id - 1))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         batch.write.mode("overwrite").parquet(f"{self.base}/landing/batch={batch_id}")
@@ -79,6 +82,11 @@ class IngestStream:
         )
         pages.write.mode("overwrite").parquet(_version(self.base, "stored_pages", batch_id))
 
+        for name, table in ING.batch_children(captures).items():
+            kept = self._previous_child(name, batch_id)
+            fresh = table if kept is None else kept.join(touched, "nr", "left_anti").unionByName(table)
+            fresh.write.mode("overwrite").parquet(_version(self.base, name, batch_id))
+
         runs = ING.build_run_rows(self._previous("runs", batch_id), captures, now)
         runs.write.mode("overwrite").parquet(_version(self.base, "runs", batch_id))
 
