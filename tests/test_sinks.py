@@ -72,7 +72,8 @@ def test_ingest_rerun_changes_nothing(spark, data_dir):
     # Every gated batch sale has exactly its new page rows; nothing of an old run survives for it.
     assert pages_out.join(batch, "nr", "left_semi").filter(F.col("stored_at").isNull()).count() == 0
     errors = spark.read.parquet(first["errors"])
-    assert errors.count() == caps.filter(F.col("error").isNotNull()).count()
+    failed = caps.filter(F.col("error").isNotNull()).select("run_id", "nr", "error", "url", "fetched_at").distinct()
+    assert errors.count() == failed.count()
     assert errors.filter(F.col("error_type").isNull()).count() == 0
     lines = spark.read.parquet(first["basket_lines"])
     assert lines.count() > 0 and lines.join(ingest.batch_outcomes(caps), "nr", "left_anti").count() == 0
