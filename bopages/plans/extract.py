@@ -200,3 +200,20 @@ def purchase_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def order_totals(spark: SparkSession, root: str) -> DataFrame:
     return TB.order_totals(common.dom_pages(spark, root, "orders"))
+
+
+def modal_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per sale and kind (request, transaction): rows, rows with a usable detail id, modals
+    parsed, modals never captured and modals that failed (auth, HTTP error or empty body)."""
+    usable_id = F.coalesce(F.col("detail_nr") != 0, F.lit(False))
+    rows = enrich_requests(spark, root).select("nr", F.lit("request").alias("kind"), "detail_nr", "fetch_error").unionByName(
+        enrich_transactions(spark, root).select("nr", F.lit("transaction").alias("kind"), "detail_nr", "fetch_error")
+    )
+    missing = usable_id & (F.col("fetch_error") == "no_response")
+    return rows.groupBy("nr", "kind").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(usable_id).alias("n_with_id"),
+        F.count_if(F.col("fetch_error").isNull()).alias("n_parsed"),
+        F.count_if(missing).alias("n_never_captured"),
+        F.count_if(usable_id & F.col("fetch_error").isNotNull() & (F.col("fetch_error") != "no_response")).alias("n_failed"),
+    )

@@ -135,3 +135,15 @@ def test_spool_round_trip(spark, data_dir):
     cols = ["batch_id", "nr", "status", "hash"]
     assert rows_of(parsed.select(*cols).collect(), cols) == rows_of(original.collect(), cols)
     assert back.filter(F.lower("line").rlike("gmkey\"\\s*:\\s*\"(?!\\[redacted\\])")).count() == 0
+
+
+def test_modal_coverage_adds_up(spark, data_dir):
+    from bopages.plans import extract
+
+    cov = extract.modal_coverage(spark, f"{data_dir}/sf0.001").collect()
+    assert cov
+    for r in cov:
+        assert r["n_parsed"] + r["n_never_captured"] + r["n_failed"] == r["n_with_id"] <= r["n_rows"]
+    total = sum(r["n_rows"] for r in cov)
+    assert total == extract.payment_requests(spark, f"{data_dir}/sf0.001").count() + extract.transactions(
+        spark, f"{data_dir}/sf0.001").count()
