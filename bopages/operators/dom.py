@@ -56,6 +56,20 @@ class _Builder(HTMLParser):
         self.body: list[str] = []
         self.hidden = 0
         self.in_body = 0
+        self.pending: list[str] = []
+
+    def _flush(self) -> None:
+        """Adjacent character data forms one text node (the tokenizer may split it at a stray '<')."""
+        if not self.pending:
+            return
+        data = "".join(self.pending)
+        self.pending = []
+        if self.in_body:
+            self.body.append(data)
+        text = data.strip()
+        if text:
+            self.pieces.append(text)
+            self.visible.append(self.hidden == 0)
 
     def _close_top(self) -> None:
         idx = self.stack.pop()
@@ -88,6 +102,7 @@ class _Builder(HTMLParser):
                 return
 
     def handle_starttag(self, tag, attrs):
+        self._flush()
         self._implied(tag)
         amap: dict[str, str] = {}
         for k, v in attrs:
@@ -112,21 +127,27 @@ class _Builder(HTMLParser):
             self._close_top()
 
     def handle_endtag(self, tag):
+        self._flush()
         for pos in range(len(self.stack) - 1, -1, -1):
             if self.nodes[self.stack[pos]]["tag"] == tag:
                 self._close_through(pos)
                 return
 
     def handle_data(self, data):
-        if self.in_body:
-            self.body.append(data)
-        text = data.strip()
-        if text:
-            self.pieces.append(text)
-            self.visible.append(self.hidden == 0)
+        self.pending.append(data)
+
+    def handle_comment(self, data):
+        self._flush()
+
+    def handle_decl(self, decl):
+        self._flush()
+
+    def handle_pi(self, data):
+        self._flush()
 
     def finish(self) -> dict:
         self.close()
+        self._flush()
         self._close_through(0)
         return {"pieces": self.pieces, "visible": self.visible, "nodes": self.nodes,
                 "body_text": "".join(self.body) if self.body else None}

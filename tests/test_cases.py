@@ -296,3 +296,11 @@ def test_modal_fetch_error(spark, status, body, expected):
     df = spark.createDataFrame([(status, body)], "s int, h string")
     got = df.select(P.modal_fetch_error(F.col("s"), F.col("h"), F.lit(True))).collect()[0][0]
     assert got == expected
+
+
+def test_text_keeps_stray_angle_brackets_and_merges_around_comments():
+    from bopages.operators.dom import parse_html
+
+    dom = parse_html("<body><td>a < b</td><p>x<!-- note -->y &amp; z</p><script>if (a<b) {}</script></body>")
+    assert dom["pieces"] == ["a < b", "x", "y & z", "if (a<b) {}"]
+    assert dom["visible"] == [True, True, True, False]
