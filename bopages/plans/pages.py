@@ -6,8 +6,6 @@ so they run entirely in the JVM.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,6 @@ from bopages.functions import detect as D
 from bopages.functions import fingerprint as FP
 from bopages.functions import gate as G
 from bopages.functions import redact as R
-from bopages.functions import text as T
 from bopages.functions import urls as U
 from bopages.operators import captures as C
 from bopages.plans import common
@@ -284,7 +281,8 @@ def sale_refresh(spark: SparkSession, root: str, nr: int | None = None) -> DataF
     )
 
 
-def _texts(spark: SparkSession, root: str) -> DataFrame:
+def _texts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Captured bodies as (source, locator, text) rows, and the error table."""
     caps = common.captures(spark, root).select(F.lit("captures").alias("source"), F.col("url").alias("locator"), F.col("html").alias("text"))
     errors = common.table(spark, root, "errors")
     return caps, errors
