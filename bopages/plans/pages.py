@@ -583,3 +583,21 @@ SELECT f.run_id, f.url, {_page_type_sql("f.url")} AS page_type, f.first_failure_
        epoch(r.recovered_at) - epoch(f.first_failure_at) AS latency_s
 FROM f LEFT JOIN r ON r.run_id = f.run_id AND r.url = f.url
 """
+
+SALE_REFRESH_SQL = f"""
+WITH n AS (SELECT nr FROM captures GROUP BY nr ORDER BY count(*) DESC, nr ASC LIMIT 1),
+c AS (SELECT * FROM captures WHERE nr = (SELECT nr FROM n)),
+l AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, attempt DESC, status_code DESC NULLS LAST,
+                                      html DESC NULLS LAST, nr DESC, final_url DESC NULLS LAST, run_id DESC,
+                                      error DESC NULLS LAST) AS rn FROM c) WHERE rn = 1),
+g AS (SELECT nr, bool_or(CASE WHEN status_code = 200 THEN (length(html) > 0 AND (
+          contains(lower(html), '<h5>location de véhicule</h5>')
+          OR regexp_matches(html, '(?i)location{_WS_SQL}+de{_WS_SQL}+véhicule')
+          OR regexp_matches(lower(html), 'type de vente.*location[_-]?subscription'))) END) AS gate_passed
+      FROM l WHERE {_PAGE_TYPE_SQL} = 'view' GROUP BY nr)
+SELECT l.nr, l.url, {_page_type_sql("l.url")} AS page_type, l.status_code,
+       CAST(coalesce(octet_length(encode(l.html)), 0) AS INTEGER) AS content_length,
+       CASE WHEN length(l.html) > 0 THEN substr(sha256(l.html), 1, 16) END AS html_hash, g.gate_passed
+FROM l LEFT JOIN g ON g.nr = l.nr
+"""

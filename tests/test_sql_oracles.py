@@ -41,6 +41,7 @@ CASES = [
     ("jsonl_scan", spool.jsonl_scan, spool.JSONL_SCAN_SQL),
     ("redact_text", pages.redact_text, pages.REDACT_TEXT_SQL),
     ("capture_retry_latency", pages.capture_retry_latency, pages.CAPTURE_RETRY_LATENCY_SQL),
+    ("sale_refresh", pages.sale_refresh, pages.SALE_REFRESH_SQL),
     ("dedupe_stored_pages", store.dedupe_stored_pages, store.DEDUPE_STORED_PAGES_SQL),
 ]
 
