@@ -2,7 +2,7 @@
 invoices, detail-modal fields and their pivots, and the enrichment joins.
 
 Embedded tables are parsed with ``from_json`` in strict mode (no single quotes, no trailing
-garbage), so no row leaves the JVM.  Modal label/value pairs keep the reference's dictionary
+garbage), so no row leaves the JVM.  Modal label/value pairs keep dictionary
 rules (last value, first position) through sorted-array neighbour tests inside each row.
 """
 
