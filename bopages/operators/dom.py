@@ -58,6 +58,10 @@ class _Builder(HTMLParser):
         self.in_body = 0
         self.pending: list[str] = []
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Source positions are never read, so skip the line counting the base class does."""
+        return j
+
     def _flush(self) -> None:
         """Adjacent character data forms one text node (the tokenizer may split it at a stray '<')."""
         if not self.pending:
