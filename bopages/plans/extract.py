@@ -6,10 +6,11 @@ the Python tokenizer only sees the pages that matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bopages import rules
+from bopages.functions import text as T
 from bopages.operators import payment as P
 from bopages.operators import tabs as TB
 from bopages.operators import view as V
@@ -217,3 +218,33 @@ def modal_coverage(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(missing).alias("n_never_captured"),
         F.count_if(usable_id & F.col("fetch_error").isNotNull() & (F.col("fetch_error") != "no_response")).alias("n_failed"),
     )
+
+
+def select_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """The named selectors of the extractors applied to every usable page: per page and name, the
+    first match's text and every non-empty match's text, in document order."""
+    from bopages.functions import nodes as N
+
+    named = {
+        "total_ht": N.any_of(N.class_contains("total-ht"), N.class_contains("total_ht")),
+        "total_ttc": N.any_of(N.class_contains("total-ttc"), N.class_contains("total_ttc")),
+        "status": N.any_of(N.has_attr("data-status"), N.class_contains("status")),
+        "type_code": N.any_of(N.has_attr("data-type-code"), N.class_contains("type-code")),
+        "delivery_method": N.any_of(N.class_contains("delivery-method"), N.has_attr("data-delivery")),
+        "tracking": N.any_of(N.class_contains("tracking"), N.has_attr("data-tracking")),
+        "total_due": N.any_of(N.class_contains("total-due"), N.has_attr("data-total-due")),
+        "jsinfos": N.all_of(N.tag("span"), N.class_contains("JSinfos")),
+        "anchor": N.all_of(N.tag("a"), N.has_attr("href")),
+    }
+    pages = common.dom_pages(spark, root)
+
+    def entry(name: str, pred) -> Column:
+        texts = F.transform(N.select(pred), lambda n: T.strip(N.text(n)))
+        return F.struct(
+            F.lit(name).alias("name"),
+            F.get(texts, 0).alias("first_text"),
+            F.filter(texts, lambda t: t != "").alias("texts"),
+        )
+
+    rows = F.filter(F.array(*[entry(n, p) for n, p in named.items()]), lambda e: F.size(e["texts"]) > 0)
+    return pages.select("nr", "url", "page_type", F.inline(rows))

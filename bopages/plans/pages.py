@@ -601,3 +601,20 @@ SELECT l.nr, l.url, {_page_type_sql("l.url")} AS page_type, l.status_code,
        CASE WHEN length(l.html) > 0 THEN substr(sha256(l.html), 1, 16) END AS html_hash, g.gate_passed
 FROM l LEFT JOIN g ON g.nr = l.nr
 """
+
+
+def request_manifest(spark: SparkSession, root: str, start: int | None = None, end: int | None = None,
+                     base: str = rules.SITE_BASE) -> DataFrame:
+    """The page URLs to fetch for an inclusive range of sale numbers: five per sale.
+
+    The range defaults to the lowest and highest sale number of the progress store; the ids are
+    generated by ``spark.range`` across the cluster, never on the driver.
+    """
+    if start is None or end is None:
+        row = common.table(spark, root, "progress").agg(F.min("nr").alias("lo"), F.max("nr").alias("hi")).first()
+        start = row["lo"] if start is None else start
+        end = row["hi"] if end is None else end
+    if start is None or end is None:
+        return spark.createDataFrame([], "nr bigint, page_type string, url string")
+    sales = spark.range(start, end + 1).select(F.col("id").alias("nr"))
+    return expected_pages(sales, base)

@@ -147,3 +147,20 @@ def test_modal_coverage_adds_up(spark, data_dir):
     total = sum(r["n_rows"] for r in cov)
     assert total == extract.payment_requests(spark, f"{data_dir}/sf0.001").count() + extract.transactions(
         spark, f"{data_dir}/sf0.001").count()
+
+
+def test_request_manifest_covers_the_range(spark, data_dir):
+    rows = pages.request_manifest(spark, f"{data_dir}/sf0.001", start=5, end=7).collect()
+    assert len(rows) == 15
+    assert {r["url"].rsplit("/", 1)[-1] for r in rows if r["nr"] == 6} == {
+        "view?nr=6", "viewLogistic?nr=6", "viewPayment?nr=6", "viewInfos?nr=6", "viewOrders?nr=6"}
+
+
+def test_select_nodes_agrees_with_the_header_extractor(spark, data_dir):
+    from bopages.plans import extract
+
+    root = f"{data_dir}/sf0.001"
+    nodes = extract.select_nodes(spark, root).filter("name = 'status' AND page_type = 'view' AND first_text <> ''")
+    header = extract.sale_header(spark, root)
+    joined = nodes.join(header, "nr").select("first_text", "status").collect()
+    assert joined and all(r["first_text"] == r["status"] for r in joined)
