@@ -164,3 +164,24 @@ def test_select_nodes_agrees_with_the_header_extractor(spark, data_dir):
     header = extract.sale_header(spark, root)
     joined = nodes.join(header, "nr").select("first_text", "status").collect()
     assert joined and all(r["first_text"] == r["status"] for r in joined)
+
+
+def test_streaming_ingest_split_late_and_restarted(spark, data_dir):
+    """Captures arrive as three files (latest run first), one per micro-batch, with a stop after two."""
+    src = f"{data_dir}/sf0.001"
+    root = tempfile.mkdtemp(prefix="split-root-")
+    for name in ("runs", "stored_pages", "progress"):
+        common.table(spark, src, name).write.parquet(f"{root}/{name}.parquet")
+    caps = common.captures(spark, src)
+    runs = [r["run_id"] for r in caps.groupBy("run_id").agg(F.min("fetched_at").alias("t")).orderBy(F.desc("t")).collect()]
+    parts = [runs[0::3], runs[1::3], runs[2::3]]
+    landing = f"{root}/captures.parquet"
+    work = tempfile.mkdtemp(prefix="split-work-")
+    for i, part in enumerate(parts[:2]):
+        caps.filter(F.col("run_id").isin(part)).coalesce(1).write.parquet(f"{landing}/part={i}")
+    streaming.incremental_ingest(spark, root, work_dir=work)
+    caps.filter(F.col("run_id").isin(parts[2])).coalesce(1).write.parquet(f"{landing}/part=2")
+    streamed = streaming.incremental_ingest(spark, root, work_dir=work)
+    cols = ["nr", "run_id", "status", "gate_passed", "gate_reason", "started_at"]
+    batch = ingest.build_run_rows(common.table(spark, src, "runs"), caps, None).select(*cols)
+    assert rows_of(streamed.select(*cols).collect(), cols) == rows_of(batch.collect(), cols)
