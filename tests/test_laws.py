@@ -185,3 +185,15 @@ def test_streaming_ingest_split_late_and_restarted(spark, data_dir):
     cols = ["nr", "run_id", "status", "gate_passed", "gate_reason", "started_at"]
     batch = ingest.build_run_rows(common.table(spark, src, "runs"), caps, None).select(*cols)
     assert rows_of(streamed.select(*cols).collect(), cols) == rows_of(batch.collect(), cols)
+
+
+@pytest.mark.parametrize("folder", FOLDERS + ["sf0.01"])
+def test_net_basket_value_in_row_equals_grouped(spark, data_dir, folder):
+    from bopages.plans import basket
+
+    root = f"{data_dir}/{folder}"
+    cols = ["nr", "n_lines", "total_ht", "n_bad_lines"]
+    a = basket.net_basket_value(spark, root)
+    b = basket.net_basket_value_grouped(spark, root)
+    assert a.columns == cols
+    assert rows_of(a.collect(), cols) == rows_of(b.collect(), cols)
