@@ -97,10 +97,10 @@ def test_basket_totals_printed_first(spark):
     )
     pages = pages_df(spark, [(1, "u", "view", html)])
     dom = with_dom(pages)
-    row = B.basket_totals(dom, B.basket_lines(pages)).collect()[0]
+    row = B.basket_totals(dom).collect()[0]
     assert row["total_ht"] == Decimal("150") and not row["computed"] and row["currency"] == "EUR"
     zero = html.replace("150.00 EUR", "0,00")
-    row = B.basket_totals(with_dom(pages_df(spark, [(1, "u", "view", zero)])), B.basket_lines(pages)).collect()[0]
+    row = B.basket_totals(with_dom(pages_df(spark, [(1, "u", "view", zero)]))).collect()[0]
     assert row["total_ht"] == Decimal("250") and row["computed"]
 
 
