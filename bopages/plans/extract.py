@@ -104,7 +104,8 @@ def enrich_requests(spark: SparkSession, root: str, base: str = rules.SITE_BASE)
     """Debit requests with the outcome of their detail modal; failed modals keep the row."""
     requests = payment_requests(spark, root).select("nr", "pos", "detail_nr")
     modals = common.latest(spark, root).filter(F.col("page_type") == "payment_request_modal").select("url", "status_code", "html")
-    counts = modal_fields(spark, root).groupBy("url").agg(F.count(F.lit(1)).cast("int").alias("_n_fields"))
+    # One modal row per URL: its field count is the size of its entry array (no grouping).
+    counts = _modal_entries(spark, root).select("url", F.size("entries").cast("int").alias("_n_fields"))
     joined = P.enrich(requests, "request", modals.join(counts, "url", "left"), base)
     return joined.select(
         "nr",

@@ -197,3 +197,16 @@ def test_net_basket_value_in_row_equals_grouped(spark, data_dir, folder):
     b = basket.net_basket_value_grouped(spark, root)
     assert a.columns == cols
     assert rows_of(a.collect(), cols) == rows_of(b.collect(), cols)
+
+
+def test_enrich_requests_field_counts_match_modal_fields(spark, data_dir):
+    from bopages import rules
+    from bopages.plans import extract
+
+    root = f"{data_dir}/sf0.001"
+    counts = {r["url"]: r["n"] for r in extract.modal_fields(spark, root).groupBy("url").agg(F.count("*").alias("n")).collect()}
+    prefix = rules.SITE_BASE + rules.REQUEST_MODAL_PATH.replace("{nr}", "")
+    rows = extract.enrich_requests(spark, root).filter(F.col("fetch_error").isNull()).collect()
+    assert rows
+    for r in rows:
+        assert r["n_fields"] == counts.get(f"{prefix}{r['detail_nr']}", 0)
