@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import uuid
-
 from bopages.operators import captures as C
 from bopages.operators.dom import with_dom
 from bopages.session import checkpoint_dir
