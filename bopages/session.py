@@ -31,14 +31,27 @@ def get_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str
     return spark
 
 
+def is_local_master(spark: SparkSession) -> bool:
+    """True when every task runs inside this one process (``local``, ``local[N]``, ``local[*]``)."""
+    master = spark.sparkContext.master or ""
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster (``spark.checkpoint.dir``).
 
-    A local folder is created only when the setting is unset, which happens in tests and
-    single-machine runs; on a cluster the setting must point at shared storage.
+    When the setting is unset, a folder is created only for a local-mode session (tests and
+    single-machine runs), where every task shares this machine's disk.  A cluster session
+    without the setting is refused: staged tables and stream state written to one machine's
+    disk would be lost with that executor, and other executors could not read them.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not is_local_master(spark):
+            raise RuntimeError(
+                "spark.checkpoint.dir is unset; point it at shared storage (HDFS, S3, ...) "
+                "that every executor can read and write"
+            )
         current = tempfile.mkdtemp(prefix="bopages-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if spark.sparkContext.getCheckpointDir() is None:

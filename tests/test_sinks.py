@@ -88,3 +88,45 @@ def test_error_log_append_partitions_by_day(spark, data_dir):
     assert back.count() == 2 * rows.count()
     assert all(name.startswith("day=") for name in os.listdir(out) if not name.startswith(("_", ".")))
     assert back.filter(F.col("error_message").rlike("(?i)bearer\\s+[a-z0-9]{8}")).count() == 0
+
+
+class _StubConf:
+    def __init__(self):
+        self.values = {}
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+    def set(self, key, value):
+        self.values[key] = value
+
+
+class _StubContext:
+    def __init__(self, master):
+        self.master = master
+
+    def getCheckpointDir(self):
+        return "set"
+
+
+class _StubSession:
+    """Stands in for a session whose master is a cluster, which a local test cannot start."""
+
+    def __init__(self, master):
+        self.conf = _StubConf()
+        self.sparkContext = _StubContext(master)
+
+
+def test_checkpoint_folder_is_never_machine_local_on_a_cluster():
+    import pytest
+
+    from bopages.session import checkpoint_dir
+
+    cluster = _StubSession("spark://cluster-head:7077")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_dir(cluster)
+    cluster.conf.set("spark.checkpoint.dir", "hdfs://shared/checkpoints")
+    assert checkpoint_dir(cluster) == "hdfs://shared/checkpoints"
+    local = _StubSession("local[4]")
+    made = checkpoint_dir(local)
+    assert os.path.isdir(made) and local.conf.get("spark.checkpoint.dir") == made
