@@ -90,8 +90,12 @@ def throughput_eta(spark: SparkSession, root: str, every: int = 100) -> DataFram
     o = _outcomes(spark, root)
     ranked = _bucketed_positions(o, "run_id", ["ts", "nr", "status", "status_code", "gate_passed"])
     runs = o.groupBy("run_id").agg(F.count(F.lit(1)).alias("total"), F.min("ts").alias("t0"))
-    reports = ranked.filter(F.col("k") % every == 0).join(runs, "run_id")
-    prev_ts = F.coalesce(F.lag("ts").over(Window.partitionBy("run_id").orderBy("k")), F.col("t0"))
+    marks = ranked.filter(F.col("k") % every == 0).select("run_id", "k", "ts")
+    # The previous report of a run is the mark ``every`` positions earlier: an equi-join on
+    # (run_id, k) spreads a long run over many tasks, where a window over the run would not.
+    previous = marks.select("run_id", (F.col("k") + F.lit(every)).alias("k"), F.col("ts").alias("_prev_ts"))
+    reports = marks.join(runs, "run_id").join(previous, ["run_id", "k"], "left")
+    prev_ts = F.coalesce(F.col("_prev_ts"), F.col("t0"))
 
     def seconds(a: Column, b: Column) -> Column:
         return (F.unix_micros(a) - F.unix_micros(b)) / F.lit(1e6)
