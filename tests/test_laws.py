@@ -58,24 +58,52 @@ def _key(row):
     return (ts, nr, status, -1 if code is None else code, -1 if gate is None else int(gate))
 
 
-@pytest.mark.parametrize("folder", FOLDERS + ["sf0.01"])
-def test_throughput_matches_replay(spark, data_dir, folder):
-    root = f"{data_dir}/{folder}"
+def _throughput_replay(root, every):
+    """Progress lines of every run, computed by walking each run's outcomes in order."""
     expected = []
     for run, rows in _outcome_runs(root).items():
         rows.sort(key=_key)
         t0, total, prev = rows[0][0], len(rows), rows[0][0]
-        for k in range(10, total + 1, 10):
+        for k in range(every, total + 1, every):
             ts = rows[k - 1][0]
             elapsed = (ts - t0).total_seconds()
             rate = k / elapsed if elapsed > 0 else 0.0
             since = (ts - prev).total_seconds()
             expected.append((run, k, ts, math.floor(100 * k / total), round(rate, 6),
-                             round(10 / since, 6) if since > 0 else 0.0))
+                             round(every / since, 6) if since > 0 else 0.0))
             prev = ts
-    got = logs.throughput_eta(spark, root, every=10).collect()
-    got_rows = sorted((r["run_id"], r["k"], r["ts"], r["percent"], norm(r["rate"]), norm(r["recent_rate"])) for r in got)
-    assert got_rows == sorted(expected)
+    return sorted(expected)
+
+
+def _throughput_rows(spark, root, every):
+    got = logs.throughput_eta(spark, root, every=every).collect()
+    return sorted((r["run_id"], r["k"], r["ts"], r["percent"], norm(r["rate"]), norm(r["recent_rate"])) for r in got)
+
+
+@pytest.mark.parametrize("folder", FOLDERS + ["sf0.01"])
+def test_throughput_matches_replay(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    assert _throughput_rows(spark, root, 10) == _throughput_replay(root, 10)
+
+
+def test_throughput_with_one_run_holding_most_outcomes(spark):
+    # Made-up outcomes: run "hot" holds most rows and spans many 10-minute buckets, with exact
+    # duplicates, several rows at one timestamp and a NULL status code; "cold" has a few rows.
+    start = dt.datetime(2026, 3, 1, 8, 0, 0)
+    rows = []
+    for i in range(700):
+        ts = start + dt.timedelta(seconds=37 * i - (i % 3))
+        rows.append(("hot", 1000 + i, ts, "ok" if i % 5 else "failed", None if i % 7 == 0 else 200, i % 2 == 0))
+    rows += rows[:40]
+    rows += [("hot", 5000 + j, start + dt.timedelta(minutes=50), "ok", 200, True) for j in range(25)]
+    rows += [("cold", 9000 + j, start + dt.timedelta(minutes=3 * j), "not_found", 404, False) for j in range(23)]
+    root = tempfile.mkdtemp(prefix="outcomes-")
+    spark.createDataFrame(
+        rows, "run_id string, nr long, ts timestamp, status string, status_code int, gate_passed boolean"
+    ).coalesce(1).write.parquet(f"{root}/outcomes.parquet")
+    for every in (7, 100):
+        expected = _throughput_replay(root, every)
+        assert expected and _throughput_rows(spark, root, every) == expected
 
 
 @pytest.mark.parametrize("folder", FOLDERS + ["sf0.01"])
