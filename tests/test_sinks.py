@@ -9,9 +9,11 @@ import gzip
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from bopages.plans import common, ingest, logs, pages, store
+from bopages.session import checkpoint_dir
 from bopages.sources.tables import read_capture_tree
 from tests.conftest import rows_of
 
@@ -118,10 +120,6 @@ class _StubSession:
 
 
 def test_checkpoint_folder_is_never_machine_local_on_a_cluster():
-    import pytest
-
-    from bopages.session import checkpoint_dir
-
     cluster = _StubSession("spark://cluster-head:7077")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_dir(cluster)
