@@ -27,8 +27,7 @@ def _bucketed_positions(rows: DataFrame, run: str, order: list[str], sums: dict[
     """
     sums = sums or {}
     ts = order[0]
-    bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000))
-    staged = rows.withColumn("_b", bucket)
+    staged = rows.withColumn("_b", _bucket(F.col(ts), bucket_seconds))
     for name, value in sums.items():
         staged = staged.withColumn(f"_v_{name}", value.cast("long"))
     w_local = Window.partitionBy(run, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -51,6 +50,23 @@ def _bucketed_positions(rows: DataFrame, run: str, order: list[str], sums: dict[
     return out.drop(*drop)
 
 
+def _bucket(ts: Column, bucket_seconds: int = BUCKET_SECONDS) -> Column:
+    return F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000))
+
+
+def _run_totals(rows: DataFrame, run: str = "run_id", ts: str = "ts") -> DataFrame:
+    """Each run's row count and first timestamp, repeated on every (run, bucket) of the run.
+
+    Computed on the small runs-by-buckets table, so that rows pick them up by joining on
+    (run, bucket) like the offsets: a join on the run alone would hash a long run to one task.
+    """
+    per_bucket = rows.groupBy(run, _bucket(F.col(ts)).alias("_b")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_t")
+    )
+    whole = Window.partitionBy(run)
+    return per_bucket.select(run, "_b", F.sum("_n").over(whole).alias("total"), F.min("_t").over(whole).alias("t0"))
+
+
 def _outcomes(spark: SparkSession, root: str) -> DataFrame:
     return common.table(spark, root, "outcomes").distinct()
 
@@ -89,12 +105,12 @@ def throughput_eta(spark: SparkSession, root: str, every: int = 100) -> DataFram
     """A progress line every ``every`` outcomes of each run: percent, rates and time left."""
     o = _outcomes(spark, root)
     ranked = _bucketed_positions(o, "run_id", ["ts", "nr", "status", "status_code", "gate_passed"])
-    runs = o.groupBy("run_id").agg(F.count(F.lit(1)).alias("total"), F.min("ts").alias("t0"))
-    marks = ranked.filter(F.col("k") % every == 0).select("run_id", "k", "ts")
+    runs = _run_totals(o)
+    marks = ranked.filter(F.col("k") % every == 0).select("run_id", "_b", "k", "ts")
     # The previous report of a run is the mark ``every`` positions earlier: an equi-join on
     # (run_id, k) spreads a long run over many tasks, where a window over the run would not.
     previous = marks.select("run_id", (F.col("k") + F.lit(every)).alias("k"), F.col("ts").alias("_prev_ts"))
-    reports = marks.join(runs, "run_id").join(previous, ["run_id", "k"], "left")
+    reports = marks.join(runs, ["run_id", "_b"]).join(previous, ["run_id", "k"], "left")
     prev_ts = F.coalesce(F.col("_prev_ts"), F.col("t0"))
 
     def seconds(a: Column, b: Column) -> Column:
@@ -156,8 +172,8 @@ def threshold_breach(
     bucket_reset = with_reset.groupBy("run_id", "_b").agg(F.max(F.when(F.col("_reset") == 1, F.col("k"))).alias("_br"))
     w_prev = Window.partitionBy("run_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     prior = bucket_reset.select("run_id", "_b", F.max("_br").over(w_prev).alias("_prior_reset"))
-    runs = o.groupBy("run_id").agg(F.min("ts").alias("t0"))
-    rows = with_reset.join(prior, ["run_id", "_b"]).join(runs, "run_id")
+    runs = _run_totals(o).select("run_id", "_b", "t0")
+    rows = with_reset.join(prior, ["run_id", "_b"]).join(runs, ["run_id", "_b"])
     last_reset = F.coalesce(F.col("_last_reset_local"), F.col("_prior_reset"), F.lit(0))
     rows = rows.withColumn("consecutive", F.col("k") - last_reset).withColumn(
         "minutes", (F.unix_micros("ts") - F.unix_micros("t0")) / F.lit(60e6)
