@@ -64,6 +64,8 @@ class Words:
 
     hashes: np.ndarray
     bounds: np.ndarray
+    starts: np.ndarray  # first byte of each word
+    lengths: np.ndarray  # bytes of each word
 
 
 def chunks(column: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> Iterator[Texts]:
@@ -94,14 +96,14 @@ def words(texts: Texts, kept: np.ndarray, lower: bool = True) -> Words:
     starts = np.flatnonzero(begins)
     bounds = np.searchsorted(starts, texts.bounds)
     if not len(starts):
-        return Words(np.zeros(0, np.uint64), bounds)
+        return Words(np.zeros(0, np.uint64), bounds, starts, starts)
     packed = data[inside]
     offsets = np.flatnonzero(begins[inside])
     lengths = np.diff(offsets, append=len(packed))
     within = np.arange(len(packed)) - np.repeat(offsets, lengths)
     longest = int(lengths.max())
     power = _BYTE_POWER if longest <= len(_BYTE_POWER) else _powers(longest, int(_BYTE_POWER[1]))
-    return Words(mix(np.add.reduceat(_BYTE_VALUE[packed] * power[within], offsets)), bounds)
+    return Words(mix(np.add.reduceat(_BYTE_VALUE[packed] * power[within], offsets)), bounds, starts, lengths)
 
 
 def sequences(hashes: np.ndarray, n: int) -> np.ndarray:
