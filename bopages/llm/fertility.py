@@ -33,24 +33,12 @@ _SYMBOLS = np.zeros(256, dtype=bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
 _LEADS = np.zeros(256, dtype=bool)  # bytes that begin a character
 _LEADS[:128] = _LEADS[192:] = True
-#: Lead bytes of UTF-8 characters by script, for texts without a language.
-SCRIPTS = {
-    "latin": [*range(65, 91), *range(97, 123), *range(0xC3, 0xCA)],
-    "greek": [0xCD, 0xCE, 0xCF],
-    "cyrillic": [0xD0, 0xD1, 0xD2, 0xD3],
-    "hebrew": [0xD6, 0xD7],
-    "arabic": [0xD8, 0xD9, 0xDA, 0xDB],
-    "indic": [0xE0],
-    "kana": [0xE3],
-    "han": [0xE4, 0xE5, 0xE6, 0xE7, 0xE8, 0xE9],
-    "hangul": [0xEA, 0xEB, 0xEC, 0xED],
-}
 
 
 def script_of(data: np.ndarray) -> str:
     """Script of most characters of UTF-8 text, or ``none``."""
     seen = np.bincount(data, minlength=256)
-    count, name = max((int(seen[leads].sum()), name) for name, leads in SCRIPTS.items())
+    count, name = max((int(seen[leads].sum()), name) for name, leads in T.SCRIPTS.items())
     return name if count else "none"
 
 

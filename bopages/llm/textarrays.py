@@ -26,6 +26,19 @@ NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False
 WORD_BYTES = np.zeros(256, dtype=bool)
 WORD_BYTES[48:58] = WORD_BYTES[97:123] = WORD_BYTES[128:] = True
 
+#: Lead bytes of UTF-8 characters by script.
+SCRIPTS = {
+    "latin": [*range(65, 91), *range(97, 123), *range(0xC3, 0xCA)],
+    "greek": [0xCD, 0xCE, 0xCF],
+    "cyrillic": [0xD0, 0xD1, 0xD2, 0xD3],
+    "hebrew": [0xD6, 0xD7],
+    "arabic": [0xD8, 0xD9, 0xDA, 0xDB],
+    "indic": [0xE0],
+    "kana": [0xE3],
+    "han": [0xE4, 0xE5, 0xE6, 0xE7, 0xE8, 0xE9],
+    "hangul": [0xEA, 0xEB, 0xEC, 0xED],
+}
+
 _BYTE_VALUE = np.random.default_rng(20240611).integers(1, 2**63, 256, dtype=np.uint64)
 _STEP = 0x9E3779B97F4A7C15
 
