@@ -57,3 +57,9 @@ def in_filter(filter_words: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """True where the filter may hold the key (int64 or uint64 array); its size must be a power of two."""
     slot = keys.view(np.uint64) & np.uint64(filter_words.size * 32 - 1)
     return (filter_words[(slot >> np.uint64(5)).astype(np.int64)] >> (slot & np.uint64(31)).astype(np.uint32)) & 1 == 1
+
+
+def without(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``documents`` without the rows whose doc_id is in ``ids`` (one column); rows without doc_id stay."""
+    ids = stage(ids.toDF("doc_id").distinct(), "left-out")
+    return documents.join(sized(ids), "doc_id", "left_anti").select(*[f"`{c}`" for c in documents.columns])

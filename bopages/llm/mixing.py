@@ -116,6 +116,15 @@ def mixture(documents: DataFrame, prior: str | None = None) -> DataFrame:
     return _rounded(rated)
 
 
+def mixed(documents: DataFrame) -> DataFrame:
+    """``documents`` with each row as often as the mixture takes it."""
+    copies = mixture(documents).select(F.col("doc_id").alias("mix_id"), F.col("source").alias("mix_source"), F.col("size").alias("mix_size"), F.col("copies").alias("mix_copies"))
+    same = F.col("doc_id").eqNullSafe(F.col("mix_id")) & F.col("source").eqNullSafe(F.col("mix_source")) & (word_count("text") == F.col("mix_size"))
+    rows = documents.join(copies, same).filter("mix_copies > 0")
+    columns = [f"`{c}`" for c in documents.columns]
+    return rows.select(*columns, F.explode(F.array_repeat(F.lit(0), F.col("mix_copies"))).alias("mix_copy")).select(*columns)
+
+
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Words that the mixture takes of every document, beside its source's size and target."""
     mix = mixture(read_documents(spark, root))

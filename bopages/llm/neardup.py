@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bopages.llm import textarrays as T
-from bopages.llm.common import bit_filter, in_filter, read_documents, stage
+from bopages.llm.common import bit_filter, in_filter, read_documents, sized, stage, without
 from bopages.llm.components import connected_components
 
 #: Words of a shingle.
@@ -253,6 +253,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
 
 
+def one_of_each(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row of each group of near-duplicates, that with the least doc_id."""
+    found = stage(near_duplicates(documents), "near-duplicates")
+    kept = without(documents, found.filter("not kept").select("doc_id"))
+    again = found.filter("kept and doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    repeated = kept.join(sized(stage(again, "repeated-ids")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return without(kept, again).union(repeated.select(*[f"`{c}`" for c in documents.columns]))
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of the whole document table."""
     return near_duplicates(read_documents(spark, root))
