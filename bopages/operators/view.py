@@ -133,7 +133,7 @@ def with_blobs(pages: DataFrame) -> DataFrame:
     texts = blob_texts()
     return pages.withColumn("_blob_texts", texts).withColumn(
         "blobs",
-        F.when(F.size("_blob_texts") > 0, B.decode_blobs(F.col("_blob_texts"))).otherwise(
+        F.when(F.size("_blob_texts") > 0, B.named_blobs(B.span_contents(F.col("_blob_texts")))).otherwise(
             F.array().cast(B.BLOB_DDL)
         ),
     ).drop("_blob_texts")
