@@ -146,6 +146,15 @@ class _Builder(HTMLParser):
     def handle_decl(self, decl):
         self._flush()
 
+    def parse_marked_section(self, i, report=1):
+        """Sections the parser doesn't know (``<![name[...]>``) are comments, as in browsers."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            end = self.rawdata.find(">", i)
+            self._flush()
+            return end + 1 if end >= 0 else len(self.rawdata)
+
     def handle_pi(self, data):
         self._flush()
 

@@ -8,6 +8,7 @@ the progress store is written last, so a sale is marked done only after its rows
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,21 +83,31 @@ def fetch_error_rows(captures: DataFrame) -> DataFrame:
 
 
 def batch_children(captures: DataFrame) -> dict[str, DataFrame]:
-    """Child tables rebuilt for the batch's sales that need no page parse: basket lines."""
+    """Child tables rebuilt for the batch's gated sales that need no page parse: basket lines."""
     views = C.usable(C.latest_pages(captures)).filter(F.col("page_type") == "view")
+    views = views.join(C.gated_sales(captures), "nr", "left_semi")
     lines = B.harmonise(B.basket_lines(views)).drop("item")
     return {"basket_lines": lines}
 
 
+def stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table under ``path``, or None if none was written yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def write_ingest(spark: SparkSession, captures: DataFrame, stored_runs: DataFrame, stored_pages: DataFrame,
                  progress: DataFrame, out: str, batch_time=None, children: dict[str, DataFrame] | None = None) -> dict[str, str]:
     """Persist one batch under ``out``: pages and child tables first, then runs, progress last.
 
     Child tables (``nr``-keyed DataFrames, by default ``batch_children``) replace the rows of the
-    batch's sales.  Text columns named ``html``, ``error`` or ``error_message`` are redacted before
-    writing, and failed fetches are appended to the error log classified and redacted.  Each
-    table goes to its own folder, so a rerun of the same batch rewrites identical contents (the
-    error log is append-only by design).
+    batch's sales and keep those of all others.  Every text is redacted before writing.  Failed
+    fetches go to the error log, classified, in a part of their own for each batch.  So a rerun of
+    the same batch leaves all tables as they are.
     """
     out = out.rstrip("/")
     batch_time = batch_time if batch_time is not None else default_batch_time(captures)
@@ -109,15 +120,17 @@ def write_ingest(spark: SparkSession, captures: DataFrame, stored_runs: DataFram
     pages.write.mode("overwrite").parquet(paths["pages"])
 
     for name, table in (children if children is not None else batch_children(captures)).items():
-        redacted = table
-        for col in ("html", "error", "error_message"):
-            if col in table.columns:
-                redacted = redacted.withColumn(col, R.redact_text(F.col(col)))
         paths[name] = f"{out}/{name}"
-        redacted.join(batch_sales.select("nr"), "nr", "left_semi").write.mode("overwrite").parquet(paths[name])
+        rows = R.redact_columns(table).join(batch_sales.select("nr"), "nr", "left_semi")
+        stored = stored_rows(spark, paths[name])
+        if stored is not None:
+            rows = rows.unionByName(stored.join(batch_sales.select("nr"), "nr", "left_anti"), allowMissingColumns=True)
+        # Staged first, since the folder is read and written.
+        common.stage(spark, rows, name, partition_by=None).write.mode("overwrite").parquet(paths[name])
 
     paths["errors"] = f"{out}/errors"
-    LOGS.append_error_log(fetch_error_rows(captures), paths["errors"])
+    batch = f"batch={batch_time:%Y%m%dT%H%M%S%f}"
+    fetch_error_rows(captures).write.mode("overwrite").partitionBy("day").parquet(f"{paths['errors']}/{batch}")
 
     runs = build_run_rows(stored_runs, captures, batch_time)
     paths["runs"] = f"{out}/runs"

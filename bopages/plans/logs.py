@@ -243,7 +243,7 @@ def error_rows(errors: DataFrame) -> DataFrame:
         "nr",
         F.coalesce(F.col("error_type"), D.error_class(F.col("error_message"))).alias("error_type"),
         F.substring(R.redact_text(F.col("error_message")), 1, rules.ERROR_MESSAGE_MAX).alias("error_message"),
-        F.when(F.col("error_details").isNotNull(), details["redacted"]).alias("error_details"),
+        F.coalesce(details["redacted"], R.redact_text(F.col("error_details"))).alias("error_details"),
         "page_type",
         "url",
         "occurred_at",
