@@ -20,12 +20,18 @@ DEFAULTS = {
 }
 
 
-def get_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "bopages") -> SparkSession:
-    """Build (or reuse) a session with the settings the jobs rely on (UTC, AQE, Arrow)."""
-    builder = SparkSession.builder.master(master).appName(app)
+def get_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "bopages") -> SparkSession:
+    """Build (or reuse) a session with the settings the jobs rely on (UTC, AQE, Arrow).
+
+    Master and shuffle partitions stay as the cluster or ``spark-submit`` set them unless given.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     for key, value in DEFAULTS.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
