@@ -43,17 +43,6 @@ def amount_is_lossy(text: Column, value: Column) -> Column:
     )
 
 
-def json_amount(raw: Column) -> Column:
-    """An amount held in a JSON value: numbers as they are, text read as a printed amount."""
-    is_number = raw.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$")
-    return F.when(is_number, raw.try_cast("double").try_cast(AMOUNT)).otherwise(amount(raw))
-
-
-def json_integer(raw: Column) -> Column:
-    """An id held in a JSON value: integers and digit strings, else NULL."""
-    return F.when(raw.rlike(r"^-?[0-9]+$"), raw.try_cast("bigint"))
-
-
 # Whole-string date layouts tried in order: (regex with day, month, year groups in that order).
 _DATE_LAYOUTS = [
     (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", (1, 2, 3)),

@@ -13,31 +13,20 @@ from pyspark.sql import functions as F
 
 from bopages import rules
 from bopages.functions import arrays as A
+from bopages.functions import jsonvalues as J
 from bopages.functions import nodes as N
 from bopages.functions import text as T
 from bopages.functions import urls as U
-from bopages.operators.basket import STRICT_JSON
 
-_MAP = "map<string,string>"
-_ARRAY = "array<string>"
+# The numbers of a payment row by type: NULL where the row holds text instead.
+_NUMBERS = "struct<nr:bigint,ordernr:bigint,transactionnr:bigint,billnr:bigint,paymentmethodnr:bigint,amount:double>"
 _ENTRIES = "array<struct<label:string,phase:int,seq:int,value:string>>"
 
 
-def _strict(raw: Column, ddl: str) -> Column:
-    return F.from_json(raw, ddl, STRICT_JSON)
-
-
 def _is_single_object(text: Column) -> Column:
     """Exactly one strict JSON object and nothing after it."""
-    wrapped = _strict(F.concat(F.lit("["), text, F.lit("]")), _ARRAY)
-    return F.coalesce(
-        (F.size(wrapped) == 1) & F.substring(T.strip(text), 1, 1).eqNullSafe("{") & _strict(text, _MAP).isNotNull(),
-        F.lit(False),
-    )
-
-
-def _is_object_text(e: Column) -> Column:
-    return F.coalesce(F.substring(T.strip(e), 1, 1) == "{", F.lit(False))
+    alone = J.elements(F.concat(F.lit("["), text, F.lit("]")))
+    return F.coalesce((F.size(alone) == 1) & F.get(alone, 0)["is_object"], F.lit(False))
 
 
 def span_documents() -> Column:
@@ -47,16 +36,18 @@ def span_documents() -> Column:
 
 
 def with_tables(pages: DataFrame) -> DataFrame:
-    """Add ``spans`` (texts), ``objects`` (parsed objects or NULL) and ``tables`` (row arrays with first-row keys)."""
+    """Add ``spans`` (texts), ``objects`` (texts of those that are one JSON object, else NULL) and ``tables``.
+
+    A table holds the elements of an object's ``data`` array and the keys of the first one.
+    """
     staged = pages.withColumn("spans", span_documents()).withColumn(
-        "objects", F.transform("spans", lambda t: F.when((t != "") & _is_single_object(t), _strict(t, _MAP)))
+        "objects", F.transform("spans", lambda t: F.when((t != "") & _is_single_object(t), t))
     )
 
     def table_of(obj: Column) -> Column:
-        data_text = F.try_element_at(obj, F.lit("data"))
-        rows = F.when(F.substring(T.strip(data_text), 1, 1) == "[", _strict(data_text, _ARRAY))
+        rows = J.field_elements(obj, "data")
         first = F.get(rows, 0)
-        first_keys = F.when(_is_object_text(first), F.map_keys(_strict(first, _MAP)))
+        first_keys = F.when(first["is_object"], F.map_keys(J.strict(first["text"], J.TEXTS)))
         is_table = F.coalesce(
             (F.size(rows) > 0) & F.arrays_overlap(first_keys, F.array(*[F.lit(k) for k in rules.PAYMENT_TABLE_KEYS])),
             F.lit(False),
@@ -86,9 +77,12 @@ def _kind_rows(staged: DataFrame, is_kind) -> DataFrame:
     """Object rows with an ``nr`` key of the tables selected by ``is_kind(keys)``, numbered per page."""
     tables = F.filter("tables", lambda t: is_kind(t["keys"]))
     rows = F.flatten(F.transform(tables, lambda t: t["rows"]))
-    objects = F.transform(F.filter(rows, _is_object_text), lambda e: _strict(e, _MAP))
-    with_nr = F.filter(objects, lambda m: F.coalesce(F.map_contains_key(m, F.lit("nr")), F.lit(False)))
-    return staged.select("nr", F.posexplode(with_nr).alias("pos", "item")).withColumn("pos", F.col("pos").cast("int"))
+    objects = F.transform(
+        F.filter(rows, lambda e: e["is_object"]),
+        lambda e: F.struct(J.strict(e["text"], J.TEXTS).alias("item"), J.strict(e["text"], _NUMBERS).alias("numbers")),
+    )
+    with_nr = F.filter(objects, lambda o: F.map_contains_key(o["item"], F.lit("nr")))
+    return staged.select("nr", A.inline_rows(with_nr, ["item", "numbers"]))
 
 
 def _has_all(keys: Column, names: list[str]) -> Column:
@@ -103,6 +97,17 @@ def _get(name: str) -> Column:
     return F.try_element_at(F.col("item"), F.lit(name))
 
 
+def _integer(name: str) -> Column:
+    """JSON integers and texts of digits; NULL for all else."""
+    digits = F.when(_get(name).rlike("^[0-9]+$"), _get(name).try_cast("bigint"))
+    return F.coalesce(F.col("numbers")[name], digits)
+
+
+def _amount(name: str) -> Column:
+    """JSON numbers as they are, and texts read as printed amounts."""
+    return F.when(F.col("numbers")[name].isNotNull(), _get(name).try_cast(T.AMOUNT)).otherwise(T.amount(_get(name)))
+
+
 def _extras(chosen: list[str]) -> Column:
     names = F.array(*[F.lit(k) for k in chosen])
     return F.map_filter("item", lambda k, v: ~F.array_contains(names, k))
@@ -118,13 +123,13 @@ def payment_requests(staged: DataFrame) -> DataFrame:
     return rows.select(
         "nr",
         "pos",
-        T.json_integer(_get("nr")).alias("detail_nr"),
-        T.json_integer(_get("ordernr")).alias("ordernr"),
+        _integer("nr").alias("detail_nr"),
+        _integer("ordernr").alias("ordernr"),
         _get("bref").alias("bref"),
-        T.json_amount(_get("amount")).alias("amount"),
+        _amount("amount").alias("amount"),
         _get("state").alias("state"),
         _get("paymentid").alias("paymentid"),
-        T.json_integer(_get("transactionnr")).alias("transactionnr"),
+        _integer("transactionnr").alias("transactionnr"),
         _extras(cols).alias("extras"),
     )
 
@@ -136,13 +141,13 @@ def transactions(staged: DataFrame) -> DataFrame:
     return rows.select(
         "nr",
         "pos",
-        T.json_integer(_get("nr")).alias("detail_nr"),
-        T.json_integer(_get("ordernr")).alias("ordernr"),
-        T.json_integer(_get("billnr")).alias("billnr"),
-        T.json_amount(_get("amount")).alias("amount"),
+        _integer("nr").alias("detail_nr"),
+        _integer("ordernr").alias("ordernr"),
+        _integer("billnr").alias("billnr"),
+        _amount("amount").alias("amount"),
         _get("date").alias("date"),
         _get("num").alias("num"),
-        T.json_integer(_get("paymentmethodnr")).alias("paymentmethodnr"),
+        _integer("paymentmethodnr").alias("paymentmethodnr"),
         _extras(cols).alias("extras"),
     )
 

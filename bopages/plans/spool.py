@@ -9,25 +9,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bopages.functions import jsonvalues as J
 from bopages.functions import redact as R
-from bopages.functions import text as T
-from bopages.operators.basket import STRICT_JSON
 from bopages.plans import common
 
 RECORD_FIELDS = ["nr", "fetched_at", "status", "data", "raw", "hash"]
 
 
-def _is_object_line(line: Column) -> Column:
-    wrapped = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>", STRICT_JSON)
-    first = F.substring(T.strip(line), 1, 1)
-    return F.coalesce((F.size(wrapped) == 1) & (first == "{"), F.lit(False))
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every spool line with ``valid`` (exactly one JSON object) and its top-level fields as text."""
-    record = F.from_json(F.col("line"), "map<string,string>", STRICT_JSON)
-    ok = _is_object_line(F.col("line")) & record.isNotNull()
+    line = F.col("line")
+    alone = J.elements(F.concat(F.lit("["), line, F.lit("]")))
+    ok = F.coalesce((F.size(alone) == 1) & F.get(alone, 0)["is_object"], F.lit(False))
+    record = J.strict(line, J.TEXTS)
+    # The number and the nested objects count only if they are what they should be, not texts that look like it.
+    typed = J.strict(line, "struct<nr:bigint,data:map<string,string>,raw:map<string,string>>")
     fields = {name: F.when(ok, F.try_element_at(record, F.lit(name))) for name in RECORD_FIELDS}
+    fields |= {name: F.when(typed[name].isNotNull(), fields[name]) for name in ("nr", "data", "raw")}
     return lines.select(
         "batch_id",
         "line_no",
@@ -37,21 +35,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _object_text(raw: Column) -> Column:
-    """Keep a field only when it holds a JSON object (nested objects arrive as compact text)."""
-    return F.when(F.substring(T.strip(raw), 1, 1) == "{", raw)
-
-
 def typed_records(parsed: DataFrame) -> DataFrame:
     return parsed.filter("valid").select(
         "batch_id",
         "line_no",
-        T.json_integer(F.col("_nr")).alias("nr"),
+        F.col("_nr").try_cast("bigint").alias("nr"),
         F.col("_fetched_at").try_cast("timestamp").alias("fetched_at"),
         F.col("_status").alias("status"),
         F.col("_hash").alias("hash"),
-        _object_text(F.col("_data")).alias("data"),
-        _object_text(F.col("_raw")).alias("raw"),
+        F.col("_data").alias("data"),
+        F.col("_raw").alias("raw"),
         F.col("_fetched_at").alias("fetched_at_text"),
     )
 
@@ -107,8 +100,7 @@ def append_spool(rows: DataFrame, path: str) -> None:
 
 def read_spool(spark: SparkSession, path: str) -> DataFrame:
     """Read a spool folder back as (batch_id, line); the partition folder names give the batch."""
-    df = spark.read.text(path).withColumnRenamed("value", "line")
-    return df.select(F.col("batch_id").cast("string").alias("batch_id"), "line")
+    return spark.read.schema("line string, batch_id string").text(path).select("batch_id", "line")
 
 
 def _valid_records(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +110,7 @@ def _valid_records(spark: SparkSession, root: str) -> DataFrame:
 def spool_replay(spark: SparkSession, root: str) -> DataFrame:
     """Latest spooled record per sale (by fetched_at, then batch and line), with the number of lines."""
     records = _valid_records(spark, root)
-    gate = F.from_json(F.col("data"), "struct<gate_passed:boolean>", STRICT_JSON)["gate_passed"]
+    gate = J.strict(F.col("data"), "struct<gate_passed:boolean>")["gate_passed"]
     order = F.struct("fetched_at", "batch_id", "line_no")
     best = records.groupBy("nr").agg(
         F.max_by(F.struct("fetched_at", "status", "hash", gate.alias("gate_passed"), "batch_id"), order).alias("w"),
