@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bopages.functions import gate, urls
@@ -26,6 +26,20 @@ def latest_capture(captures: DataFrame) -> DataFrame:
     )
 
 
+def latest_facts(captures: DataFrame, key: str = "url", **facts: Column) -> DataFrame:
+    """The latest capture per URL (or per ``key``) with ``facts`` about its body in place of the body.
+
+    The facts are computed where a capture is read, so no body is sorted or shuffled.  They also
+    break ties that are left after time, attempt and status.
+    """
+    small = [c for c in CAPTURE_COLUMNS if c not in ("html", key)]
+    order = ["fetched_at", "attempt", "status_code", *facts]
+    order += [c for c in small if c not in order]
+    rows = captures.select(key, *small, *[fact.alias(name) for name, fact in facts.items()])
+    latest = rows.groupBy(key).agg(F.max(F.struct(*order)).alias("w"))
+    return latest.select(key, *[F.col("w")[c].alias(c) for c in small + list(facts)])
+
+
 def with_page_type(df: DataFrame) -> DataFrame:
     return df.withColumn("page_type", urls.page_type(F.col("url")))
 
@@ -56,13 +70,7 @@ def latest_views(captures: DataFrame) -> DataFrame:
     return views.groupBy("nr").agg(w).select(*[(F.col("nr") if c == "nr" else F.col("w")[c]).alias(c) for c in CAPTURE_COLUMNS])
 
 
-def with_gate(views: DataFrame) -> DataFrame:
-    """Add the gate columns (passed, reason, rules_hit, matched_text) of each page body."""
-    cols = gate.gate_columns(F.col("html"))
-    return views.select("*", *[c.alias(name) for name, c in cols.items()])
-
-
 def gated_sales(captures: DataFrame) -> DataFrame:
     """Sale numbers whose latest main page is status 200 and passes the rental gate."""
-    views = latest_views(captures)
-    return views.filter((F.col("status_code") == 200) & gate.gate_passed(F.col("html"))).select("nr")
+    views = latest_facts(captures.filter(urls.is_view(F.col("url"))), "nr", passed=gate.gate_passed(F.col("html")))
+    return views.filter((F.col("status_code") == 200) & F.col("passed")).select("nr")

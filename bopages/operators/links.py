@@ -53,11 +53,11 @@ def raw_targets(dom: str = "dom", html: str = "html") -> Column:
     return F.array_sort(merged)
 
 
-def with_link_stages(pages: DataFrame, cap: int = rules.LINK_CAP, base: str = rules.SITE_BASE) -> DataFrame:
+def with_link_stages(pages: DataFrame, cap: int | None = rules.LINK_CAP, base: str = rules.SITE_BASE) -> DataFrame:
     """Add the link stages of each page as array columns.
 
     ``targets`` (target, kind) -> ``resolved`` (distinct absolute URLs) -> ``deduped`` (canonical,
-    first resolved form) -> ``capped`` (first ``cap`` by resolved form) -> ``final`` (url, type,
+    first resolved form) -> ``capped`` (first ``cap`` by resolved form, or all for None) -> ``final`` (url, type,
     scope, reason, noted, notes; in ``capped`` order).
     """
     targets = _first_per_key(F.col("_targets"), "target")
@@ -71,7 +71,7 @@ def with_link_stages(pages: DataFrame, cap: int = rules.LINK_CAP, base: str = ru
     by_first = F.array_sort(
         F.transform(F.col("deduped"), lambda x: F.struct(x["first"].alias("first"), x["canonical"].alias("canonical")))
     )
-    capped = F.slice(by_first, 1, cap)
+    capped = by_first if cap is None else F.slice(by_first, 1, cap)
 
     def final(x: Column) -> Column:
         url = x["canonical"]

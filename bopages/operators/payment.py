@@ -393,11 +393,11 @@ def transaction_details(staged: DataFrame) -> DataFrame:
     )
 
 
-def modal_fetch_error(status: Column, html: Column, captured: Column) -> Column:
+def modal_fetch_error(status: Column, has_body: Column, captured: Column) -> Column:
     """NULL for a usable modal, else why its details are missing."""
     return (
         F.when(~captured | status.isNull(), F.lit("no_response"))
-        .when((status == 200) & (F.coalesce(F.length(html), F.lit(0)) > 0), F.lit(None).cast("string"))
+        .when((status == 200) & F.coalesce(has_body, F.lit(False)), F.lit(None).cast("string"))
         .when(status == 200, F.lit("no_html_content"))
         .when(status.isin(302, 401, 403), F.concat(F.lit("auth_error_"), status.cast("string")))
         .otherwise(F.concat(F.lit("http_error_"), status.cast("string")))
@@ -407,15 +407,15 @@ def modal_fetch_error(status: Column, html: Column, captured: Column) -> Column:
 def enrich(rows: DataFrame, kind: str, modal_pages: DataFrame, base: str = rules.SITE_BASE) -> DataFrame:
     """Left-join request or transaction rows to the latest capture of their modal URL.
 
-    Rows without a usable id, or whose modal is missing or failed, are kept with ``fetch_error``.
-    ``modal_pages`` holds the latest capture per modal URL (``url, status_code, html``), plus
+    Rows without a usable id, or whose modal is missing or failed, are kept with ``fetch_error``; ``captured``
+    tells whether there is a capture at all.
+    ``modal_pages`` holds the latest capture per modal URL (``url, status_code, has_body``), plus
     any parsed columns to carry along.
     """
     usable_id = F.coalesce(F.col("detail_nr") != 0, F.lit(False))
     keyed = rows.withColumn("_modal_url", F.when(usable_id, U.modal_url(kind, F.col("detail_nr"), base)))
-    modals = modal_pages.withColumnRenamed("url", "_modal_url").withColumn("_captured", F.lit(True))
+    modals = modal_pages.withColumnRenamed("url", "_modal_url").withColumn("_found", F.lit(True))
     joined = keyed.join(modals, "_modal_url", "left")
-    captured = F.coalesce(F.col("_captured"), F.lit(False))
-    return joined.withColumn("modal_status", F.col("status_code")).withColumn(
-        "fetch_error", modal_fetch_error(F.col("status_code"), F.col("html"), captured & usable_id)
+    return joined.withColumns({"modal_status": F.col("status_code"), "captured": F.coalesce("_found", F.lit(False))}).withColumn(
+        "fetch_error", modal_fetch_error(F.col("status_code"), F.col("has_body"), F.col("captured"))
     )

@@ -82,7 +82,8 @@ def stage(spark: SparkSession, df: DataFrame, name: str, partition_by: str | Non
     path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
     writer.parquet(path)
-    return spark.read.parquet(path)
+    # With the schema given, a table without rows (and so without files) reads as well.
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def staged_latest(spark: SparkSession, root: str) -> DataFrame:

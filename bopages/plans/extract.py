@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from bopages import rules
 from bopages.functions import text as T
+from bopages.functions import urls as U
+from bopages.operators import captures as C
 from bopages.operators import payment as P
 from bopages.operators import tabs as TB
 from bopages.operators import view as V
@@ -100,10 +102,16 @@ def transaction_details(spark: SparkSession, root: str) -> DataFrame:
     return P.transaction_details(_modal_entries(spark, root))
 
 
+def _modal_states(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """Status and presence of a body of the latest capture of every modal URL of a kind."""
+    modals = common.captures(spark, root).filter(U.page_type(F.col("url")) == kind)
+    return C.latest_facts(modals, has_body=F.length("html") > 0).select("url", "status_code", "has_body")
+
+
 def enrich_requests(spark: SparkSession, root: str, base: str = rules.SITE_BASE) -> DataFrame:
     """Debit requests with the outcome of their detail modal; failed modals keep the row."""
     requests = payment_requests(spark, root).select("nr", "pos", "detail_nr")
-    modals = common.latest(spark, root).filter(F.col("page_type") == "payment_request_modal").select("url", "status_code", "html")
+    modals = _modal_states(spark, root, "payment_request_modal")
     # One modal row per URL: its field count is the size of its entry array (no grouping).
     counts = _modal_entries(spark, root).select("url", F.size("entries").cast("int").alias("_n_fields"))
     joined = P.enrich(requests, "request", modals.join(counts, "url", "left"), base)
@@ -120,7 +128,7 @@ def enrich_requests(spark: SparkSession, root: str, base: str = rules.SITE_BASE)
 def enrich_transactions(spark: SparkSession, root: str, base: str = rules.SITE_BASE) -> DataFrame:
     """Transactions with their modal's details; modal values override the row's own date and amount."""
     rows = transactions(spark, root)
-    modals = common.latest(spark, root).filter(F.col("page_type") == "transaction_modal").select("url", "status_code", "html")
+    modals = _modal_states(spark, root, "transaction_modal")
     details = transaction_details(spark, root).drop("detail_nr")
     details = details.select("url", *[F.col(c).alias(f"m_{c}") for c in details.columns if c != "url"])
     joined = P.enrich(rows, "transaction", modals.join(details, "url", "left"), base)
@@ -155,8 +163,6 @@ def enrich_transactions(spark: SparkSession, root: str, base: str = rules.SITE_B
 
 def detail_manifest(spark: SparkSession, root: str, first_n: int | None = None, base: str = rules.SITE_BASE) -> DataFrame:
     """Detail-modal URLs to fetch, one per request and transaction with a usable id."""
-    from bopages.functions import urls as U
-
     def kind_rows(df: DataFrame, kind: str) -> DataFrame:
         if first_n is not None:
             df = df.filter(F.col("pos") < first_n)
@@ -206,18 +212,22 @@ def order_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def modal_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per sale and kind (request, transaction): rows, rows with a usable detail id, modals
-    parsed, modals never captured and modals that failed (auth, HTTP error or empty body)."""
-    usable_id = F.coalesce(F.col("detail_nr") != 0, F.lit(False))
-    rows = enrich_requests(spark, root).select("nr", F.lit("request").alias("kind"), "detail_nr", "fetch_error").unionByName(
-        enrich_transactions(spark, root).select("nr", F.lit("transaction").alias("kind"), "detail_nr", "fetch_error")
+    parsed, modals never captured and modals that failed (no response, auth, HTTP error or empty body)."""
+
+    def kind_rows(rows: DataFrame, kind: str, page_type: str) -> DataFrame:
+        states = _modal_states(spark, root, page_type)
+        return P.enrich(rows.select("nr", "detail_nr"), kind, states).select("nr", F.lit(kind).alias("kind"), "detail_nr", "captured", "fetch_error")
+
+    rows = kind_rows(payment_requests(spark, root), "request", "payment_request_modal").unionByName(
+        kind_rows(transactions(spark, root), "transaction", "transaction_modal")
     )
-    missing = usable_id & (F.col("fetch_error") == "no_response")
+    usable_id = F.coalesce(F.col("detail_nr") != 0, F.lit(False))
     return rows.groupBy("nr", "kind").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(usable_id).alias("n_with_id"),
         F.count_if(F.col("fetch_error").isNull()).alias("n_parsed"),
-        F.count_if(missing).alias("n_never_captured"),
-        F.count_if(usable_id & F.col("fetch_error").isNotNull() & (F.col("fetch_error") != "no_response")).alias("n_failed"),
+        F.count_if(usable_id & ~F.col("captured")).alias("n_never_captured"),
+        F.count_if(F.col("captured") & F.col("fetch_error").isNotNull()).alias("n_failed"),
     )
 
 

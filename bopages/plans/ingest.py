@@ -12,10 +12,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bopages.functions import arrays as A
 from bopages.functions import redact as R
 from bopages.functions import urls as U
 from bopages.operators import basket as B
 from bopages.operators import captures as C
+from bopages.operators import links as LK
+from bopages.operators import payment as P
+from bopages.operators import tabs as TB
+from bopages.operators import view as V
+from bopages.operators.dom import with_dom
 from bopages.plans import common
 from bopages.plans import documents as DOC
 from bopages.plans import logs as LOGS
@@ -26,7 +32,7 @@ RUN_COLUMNS = ["nr", "run_id", "status", "gate_passed", "gate_reason", "started_
 
 def batch_outcomes(captures: DataFrame) -> DataFrame:
     """Status and gate of every sale with a main-page capture in the batch."""
-    return DOC.sale_status(C.latest_views(captures))
+    return DOC.sale_status(captures)
 
 
 def build_run_rows(stored_runs: DataFrame, captures: DataFrame, batch_time) -> DataFrame:
@@ -62,9 +68,7 @@ def batch_ingest(spark: SparkSession, root: str, batch_time=None) -> DataFrame:
 
 def batch_page_rows(captures: DataFrame) -> DataFrame:
     """Page rows of the batch's gated sales, one per latest view or tab capture."""
-    latest = C.latest_capture(captures.filter(U.is_page(F.col("url"))))
-    gated = C.gated_sales(captures)
-    return S.page_rows(latest.join(gated, "nr", "left_semi"), F.col("run_id"))
+    return S.page_rows(captures, C.gated_sales(captures), F.col("run_id"))
 
 
 def fetch_error_rows(captures: DataFrame) -> DataFrame:
@@ -82,12 +86,44 @@ def fetch_error_rows(captures: DataFrame) -> DataFrame:
     return LOGS.error_rows(failed)
 
 
-def batch_children(captures: DataFrame) -> dict[str, DataFrame]:
-    """Child tables rebuilt for the batch's gated sales that need no page parse: basket lines."""
-    views = C.usable(C.latest_pages(captures)).filter(F.col("page_type") == "view")
-    views = views.join(C.gated_sales(captures), "nr", "left_semi")
-    lines = B.harmonise(B.basket_lines(views)).drop("item")
-    return {"basket_lines": lines}
+def _detail_fields(modals: DataFrame) -> DataFrame:
+    return P.with_modal_entries(modals).select("nr", "url", "detail_nr", A.inline_rows(F.col("entries"), ["label", "value"]))
+
+
+PAGES = ["view", "logistic", "payment", "infos", "orders"]
+MODALS = ["payment_request_modal", "transaction_modal"]
+#: Child tables: the kinds of pages each reads, and how.
+CHILDREN = {
+    "basket_lines": (["view"], lambda pages: B.harmonise(B.basket_lines(pages)).drop("item")),
+    "basket_totals": (["view"], B.basket_totals),
+    "rental_details": (["view"], V.rental_details),
+    "sale_headers": (["view"], V.sale_header),
+    "payment_requests": (["payment"], lambda pages: P.payment_requests(P.with_tables(pages))),
+    "transactions": (["payment"], lambda pages: P.transactions(P.with_tables(pages))),
+    "payment_summaries": (["payment"], P.payment_summary),
+    "invoices": (["payment"], P.invoices),
+    "detail_fields": (MODALS, _detail_fields),
+    "logistic_summaries": (["logistic"], TB.logistic_summary),
+    "logistic_documents": (["logistic"], TB.logistic_documents),
+    "info_fields": (["infos"], TB.info_fields),
+    "purchase_lines": (["orders"], TB.purchase_lines),
+    "order_totals": (["orders"], TB.order_totals),
+    "links": (PAGES, lambda pages: LK.link_risk(LK.with_link_stages(pages))),
+    "blobs": (PAGES, V.embedded_blobs),
+}
+
+
+def batch_children(captures: DataFrame, names: list[str] | None = None) -> dict[str, DataFrame]:
+    """Child tables (all, or those named) of the batch's gated sales, without secrets.
+
+    The pages are parsed once and written by page type; every table then reads only what it needs.
+    """
+    wanted = {name: CHILDREN[name] for name in (CHILDREN if names is None else names)}
+    kinds = sorted({kind for needed, _ in wanted.values() for kind in needed})
+    pages = C.with_page_type(C.latest_capture(captures.filter(U.page_type(F.col("url")).isin(kinds))))
+    pages = C.usable(pages).join(C.gated_sales(captures), "nr", "left_semi")
+    parsed = common.stage(captures.sparkSession, with_dom(pages.select("nr", "url", "page_type", "html")), "parsed-pages")
+    return {name: R.redact_columns(read(parsed.filter(F.col("page_type").isin(needed)))) for name, (needed, read) in wanted.items()}
 
 
 def stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
@@ -111,7 +147,8 @@ def write_ingest(spark: SparkSession, captures: DataFrame, stored_runs: DataFram
     """
     out = out.rstrip("/")
     batch_time = batch_time if batch_time is not None else default_batch_time(captures)
-    batch_sales = batch_outcomes(captures).select("nr", "status", "fetched_at")
+    # Every table below needs the batch's sales: they are found once, not once for each.
+    batch_sales = common.stage(spark, batch_outcomes(captures).select("nr", "status", "fetched_at"), "batch-sales", partition_by=None)
     paths = {}
 
     new_pages = batch_page_rows(captures).withColumn("stored_at", F.lit(batch_time).cast("timestamp"))

@@ -51,16 +51,9 @@ def page_routing(spark: SparkSession, root: str) -> DataFrame:
 
 def content_gate(spark: SparkSession, root: str) -> DataFrame:
     """The rental gate of every view page's latest capture, with reason, rule count and matched text."""
-    views = C.latest_capture(common.captures(spark, root).filter(U.page_type(F.col("url")) == "view"))
-    cols = G.gate_columns(F.col("html"))
-    return views.select(
-        "nr",
-        "url",
-        cols["passed"].alias("passed"),
-        cols["reason"].alias("reason"),
-        cols["rules_hit"].alias("rules_hit"),
-        cols["matched_text"].alias("matched_text"),
-    )
+    views = common.captures(spark, root).filter(U.page_type(F.col("url")) == "view")
+    facts = G.gate_columns(F.col("html"))
+    return C.latest_facts(views, **facts).select("nr", "url", *facts)
 
 
 def login_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +88,7 @@ def outcome_of(status: Column) -> Column:
 
 def response_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Per sale: the run status of its latest main-page response, and whether to retry it."""
-    views = C.latest_views(common.captures(spark, root))
+    views = C.latest_facts(common.captures(spark, root).filter(U.is_view(F.col("url"))), "nr")
     status = F.col("status_code")
     outcome = outcome_of(status)
     return views.select(
@@ -117,18 +110,23 @@ def page_flag(status: Column, html: Column) -> Column:
 
 def page_facts(spark: SparkSession, root: str) -> DataFrame:
     """One fact row per view or tab URL: status, fingerprint, length and a flag for unusable bodies."""
-    pages = common.latest_pages(spark, root)
-    flag = page_flag(F.col("status_code"), F.col("html"))
+    html = F.col("html")
+    pages = C.latest_facts(
+        common.captures(spark, root).filter(U.is_page(F.col("url"))),
+        content_length=FP.content_length(html),
+        html_hash=FP.html_hash(html),
+        flag=page_flag(F.col("status_code"), html),
+    )
     return pages.select(
         "nr",
-        "page_type",
+        U.page_type(F.col("url")).alias("page_type"),
         "url",
-        F.coalesce(F.col("final_url"), F.col("url")).alias("final_url"),
+        F.coalesce("final_url", "url").alias("final_url"),
         "status_code",
-        FP.content_length(F.col("html")).alias("content_length"),
-        FP.html_hash(F.col("html")).alias("html_hash"),
-        flag.alias("flag"),
-        (flag.isNull() & F.coalesce(F.col("status_code") == 200, F.lit(False))).alias("extractable"),
+        "content_length",
+        "html_hash",
+        "flag",
+        (F.col("flag").isNull() & F.coalesce(F.col("status_code") == 200, F.lit(False))).alias("extractable"),
     )
 
 
@@ -151,14 +149,10 @@ def page_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     ).select("url", "n_bodies", "n_distinct", F.col("w.h").alias("latest_hash"), F.col("w.n").alias("latest_length"))
 
 
-def gated_sales(captures: DataFrame) -> DataFrame:
-    return C.gated_sales(captures)
-
-
 def gated_pages(spark: SparkSession, root: str) -> DataFrame:
     """Latest tab captures of sales whose main page passed the rental gate."""
     caps = common.captures(spark, root)
-    tabs = C.latest_capture(caps.filter(U.is_tab(F.col("url")))).select("nr", "url", "status_code", "fetched_at")
+    tabs = C.latest_facts(caps.filter(U.is_tab(F.col("url"))))
     gated = C.gated_sales(caps)
     return tabs.join(gated, "nr", "left_semi").select(
         "nr", "url", U.page_type(F.col("url")).alias("page_type"), "status_code", "fetched_at"
@@ -177,7 +171,7 @@ def page_status(spark: SparkSession, root: str, base: str = rules.SITE_BASE) ->
     """Every expected page of each gated sale with its status, also when never captured."""
     caps = common.captures(spark, root)
     expected = expected_pages(C.gated_sales(caps), base)
-    latest = C.latest_capture(caps.filter(U.is_page(F.col("url")))).select(
+    latest = C.latest_facts(caps.filter(U.is_page(F.col("url")))).select(
         "url", "status_code", "final_url", F.lit(True).alias("captured")
     )
     return expected.join(latest, "url", "left").select(
@@ -194,7 +188,8 @@ def missing_pages(spark: SparkSession, root: str, base: str = rules.SITE_BASE) -
     """Per gated sale, the expected page types without a usable body (in tab order)."""
     caps = common.captures(spark, root)
     expected = expected_pages(C.gated_sales(caps), base)
-    present = C.latest_capture(caps.filter(U.is_page(F.col("url")))).filter(F.length("html") > 0).select("url")
+    pages = C.latest_facts(caps.filter(U.is_page(F.col("url"))), has_body=F.length("html") > 0)
+    present = pages.filter("has_body").select("url")
     absent = expected.join(present, "url", "left_anti")
     order = F.array(*[F.lit(t) for t in rules.PAGE_TYPE_ORDER])
     per_sale = absent.groupBy("nr").agg(F.collect_set("page_type").alias("types"))
@@ -265,19 +260,14 @@ def sale_refresh(spark: SparkSession, root: str, nr: int | None = None) -> DataF
         one = caps.join(top.select("nr"), "nr", "left_semi")
     else:
         one = caps.filter(F.col("nr") == F.lit(nr))
-    latest = C.with_page_type(C.latest_capture(one))
-    view = latest.filter(F.col("page_type") == "view").select(
-        "nr", F.when(F.col("status_code") == 200, G.gate_passed(F.col("html"))).alias("gate_passed")
+    html = F.col("html")
+    latest = C.with_page_type(
+        C.latest_facts(one, content_length=FP.content_length(html), html_hash=FP.html_hash(html), passed=G.gate_passed(html))
     )
+    view = latest.filter(F.col("page_type") == "view").select("nr", F.when(F.col("status_code") == 200, F.col("passed")).alias("gate_passed"))
     gate = view.groupBy("nr").agg(F.max("gate_passed").alias("gate_passed"))
     return latest.join(gate, "nr", "left").select(
-        "nr",
-        "url",
-        "page_type",
-        "status_code",
-        FP.content_length(F.col("html")).alias("content_length"),
-        FP.html_hash(F.col("html")).alias("html_hash"),
-        "gate_passed",
+        "nr", "url", "page_type", "status_code", "content_length", "html_hash", "gate_passed"
     )
 
 
@@ -548,9 +538,10 @@ def capture_retry_latency(spark: SparkSession, root: str) -> DataFrame:
 
     A failure is a capture without a response or with status 429, 500, 502, 503 or 504; the
     recovery is the first status-200 capture of the same URL in the same run after the first
-    failure (NULL when the run never recovered it).  Used to tune the fetcher's back-off.
+    failure (NULL when the run never recovered it).  Copies of a capture count once.  Used to tune
+    the fetcher's back-off.
     """
-    caps = common.captures(spark, root).select("run_id", "url", "fetched_at", "status_code")
+    caps = common.captures(spark, root).select("run_id", "url", "fetched_at", "attempt", "status_code").distinct()
     failed = F.col("status_code").isNull() | F.col("status_code").isin(*rules.RETRYABLE_STATUS)
     first = caps.filter(failed).groupBy("run_id", "url").agg(
         F.min("fetched_at").alias("first_failure_at"), F.count(F.lit(1)).alias("n_failures")
@@ -573,7 +564,8 @@ def capture_retry_latency(spark: SparkSession, root: str) -> DataFrame:
 
 CAPTURE_RETRY_LATENCY_SQL = f"""
 WITH f AS (
-  SELECT run_id, url, min(fetched_at) AS first_failure_at, count(*) AS n_failures FROM captures
+  SELECT run_id, url, min(fetched_at) AS first_failure_at, count(*) AS n_failures
+  FROM (SELECT DISTINCT run_id, url, fetched_at, attempt, status_code FROM captures)
   WHERE status_code IS NULL OR status_code IN (429, 500, 502, 503, 504) GROUP BY run_id, url),
 r AS (
   SELECT f.run_id, f.url, min(c.fetched_at) AS recovered_at FROM f JOIN captures c

@@ -185,18 +185,25 @@ def page_fetch_error(status: Column, html: Column) -> Column:
     )
 
 
-def page_rows(latest_pages: DataFrame, run_id: Column) -> DataFrame:
-    """Stored page rows for latest view and tab captures (stored_at left for the writer)."""
-    return latest_pages.select(
+def page_rows(captures: DataFrame, sales: DataFrame, run_id: Column) -> DataFrame:
+    """Stored page rows for the latest view and tab captures of ``sales`` (stored_at left for the writer)."""
+    html = F.col("html")
+    latest = C.latest_facts(
+        captures.filter(U.is_page(F.col("url"))),
+        html_hash=FP.html_hash(html),
+        content_length=FP.content_length(html),
+        fetch_error=page_fetch_error(F.col("status_code"), html),
+    )
+    return latest.join(sales, "nr", "left_semi").select(
         "nr",
         U.page_type(F.col("url")).alias("page_type"),
         run_id.alias("run_id"),
         "url",
         "final_url",
         "status_code",
-        FP.html_hash(F.col("html")).alias("html_hash"),
-        FP.content_length(F.col("html")).alias("content_length"),
-        page_fetch_error(F.col("status_code"), F.col("html")).alias("fetch_error"),
+        "html_hash",
+        "content_length",
+        "fetch_error",
         F.lit(None).cast("timestamp").alias("stored_at"),
     )
 
@@ -217,12 +224,9 @@ def replace_pages(spark: SparkSession, root: str, run_id: str | None = None) ->
     stored = common.table(spark, root, "stored_pages")
     run = run_id or latest_run_id(caps, "fetched_at")
     in_run = caps.filter(F.col("run_id") == F.lit(run))
-    latest = C.latest_capture(in_run.filter(U.is_page(F.col("url"))))
-    views = latest.filter(U.page_type(F.col("url")) == "view")
-    batch_sales = views.select("nr").distinct()
-    passed = views.filter((F.col("status_code") == 200) & G.gate_passed(F.col("html"))).select("nr").distinct()
-    new_rows = page_rows(latest.join(passed, "nr", "left_semi"), F.lit(run))
-    return replace_sales(stored.select(*PAGE_COLUMNS), new_rows, batch_sales)
+    views = C.latest_facts(in_run.filter(U.page_type(F.col("url")) == "view"), passed=G.gate_passed(F.col("html")))
+    passed = views.filter((F.col("status_code") == 200) & F.col("passed")).select("nr").distinct()
+    return replace_sales(stored.select(*PAGE_COLUMNS), page_rows(in_run, passed, F.lit(run)), views)
 
 
 # --- run rows -------------------------------------------------------------------------------------

@@ -53,9 +53,10 @@ def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
 class IngestStream:
     """Run the ingest over a capture stream; ``run()`` drains it and returns the final run table."""
 
-    def __init__(self, spark: SparkSession, root: str, work_dir: str | None = None, files_per_trigger: int = 1):
+    def __init__(self, spark: SparkSession, root: str, work_dir: str | None = None, files_per_trigger: int = 1, children: list[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.children = children
         self.base = _work_dir(spark, "incremental-ingest", work_dir)
         self.files_per_trigger = files_per_trigger
 
@@ -73,7 +74,7 @@ class IngestStream:
         landed = spark.read.schema(schema("captures")).parquet(f"{self.base}/landing")
         touched = batch.select("nr").distinct()
         captures = landed.join(touched, "nr", "left_semi")
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = dt.datetime.now(dt.timezone.utc)
 
         pages = S.replace_sales(
             self._previous("stored_pages", batch_id).select(*S.PAGE_COLUMNS),
@@ -82,7 +83,7 @@ class IngestStream:
         )
         pages.write.mode("overwrite").parquet(_version(self.base, "stored_pages", batch_id))
 
-        for name, table in ING.batch_children(captures).items():
+        for name, table in ING.batch_children(captures, self.children).items():
             kept = self._previous_child(name, batch_id)
             fresh = table if kept is None else kept.join(touched, "nr", "left_anti").unionByName(table)
             fresh.write.mode("overwrite").parquet(_version(self.base, name, batch_id))
@@ -114,10 +115,13 @@ class IngestStream:
         return self.spark.read.parquet(_version(self.base, "runs", last)).select(*ING.RUN_COLUMNS)
 
 
-def incremental_ingest(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    """The run table after streaming every capture of ``root`` through the ingest job."""
+def incremental_ingest(spark: SparkSession, root: str, work_dir: str | None = None, children: list[str] | None = None) -> DataFrame:
+    """The run table after streaming every capture of ``root`` through the ingest job.
+
+    ``children`` names the child tables to keep; by default all are.
+    """
     common.prepare(spark)
-    return IngestStream(spark, root, work_dir).run()
+    return IngestStream(spark, root, work_dir, children=children).run()
 
 
 # --- metrics --------------------------------------------------------------------------------------

@@ -284,6 +284,8 @@ def test_links(spark):
     assert final[f"{base}/delivery"]["reason"] == "dangerous_action"
     assert final[f"{base}/z.pdf"]["notes"] == ["heavy_download"] and final[f"{base}/z.pdf"]["type"] == "doc"
     assert final[f"{base}/a.pdf?x=1"]["notes"] is None
+    whole = LK.with_link_stages(with_dom(pages_df(spark, [(1, "p", "view", html)])), cap=None).collect()[0]
+    assert len(whole["final"]) == len(whole["deduped"]) > 3
     capped = LK.with_link_stages(with_dom(pages_df(spark, [(1, "p", "view", html)])), cap=3).collect()[0]
     assert [c["first"] for c in capped["capped"]] == sorted(resolved)[:3]
 
@@ -294,7 +296,7 @@ def test_links(spark):
 ])
 def test_modal_fetch_error(spark, status, body, expected):
     df = spark.createDataFrame([(status, body)], "s int, h string")
-    got = df.select(P.modal_fetch_error(F.col("s"), F.col("h"), F.lit(True))).collect()[0][0]
+    got = df.select(P.modal_fetch_error(F.col("s"), F.length("h") > 0, F.lit(True))).collect()[0][0]
     assert got == expected
 
 

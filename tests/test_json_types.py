@@ -5,8 +5,6 @@ from __future__ import annotations
 import json
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from bopages.functions.redact import redact_json_text
 from bopages.operators import basket as B
 from bopages.operators import payment as P

@@ -207,9 +207,9 @@ def test_streaming_ingest_split_late_and_restarted(spark, data_dir):
     work = tempfile.mkdtemp(prefix="split-work-")
     for i, part in enumerate(parts[:2]):
         caps.filter(F.col("run_id").isin(part)).coalesce(1).write.parquet(f"{landing}/part={i}")
-    streaming.incremental_ingest(spark, root, work_dir=work)
+    streaming.incremental_ingest(spark, root, work_dir=work, children=["basket_lines"])
     caps.filter(F.col("run_id").isin(parts[2])).coalesce(1).write.parquet(f"{landing}/part=2")
-    streamed = streaming.incremental_ingest(spark, root, work_dir=work)
+    streamed = streaming.incremental_ingest(spark, root, work_dir=work, children=["basket_lines"])
     cols = ["nr", "run_id", "status", "gate_passed", "gate_reason", "started_at"]
     batch = ingest.build_run_rows(common.table(spark, src, "runs"), caps, None).select(*cols)
     assert rows_of(streamed.select(*cols).collect(), cols) == rows_of(batch.collect(), cols)
@@ -217,12 +217,23 @@ def test_streaming_ingest_split_late_and_restarted(spark, data_dir):
 
 @pytest.mark.parametrize("folder", FOLDERS + ["sf0.01"])
 def test_net_basket_value_in_row_equals_grouped(spark, data_dir, folder):
+    from bopages import rules
+    from bopages.operators import basket as B
     from bopages.plans import basket
 
     root = f"{data_dir}/{folder}"
     cols = ["nr", "n_lines", "total_ht", "n_bad_lines"]
     a = basket.net_basket_value(spark, root)
-    b = basket.net_basket_value_grouped(spark, root)
+    views = basket.gated_views(spark, root)
+    aliases = dict(rules.BASKET_ALIASES)
+    bad = B.bad_number(F.col("item"), aliases["price"]) | B.bad_number(F.col("item"), aliases["qtty"])
+    sums = B.harmonise(B.basket_lines(views)).groupBy("nr").agg(
+        F.count("*").alias("n_lines"),
+        F.sum(F.coalesce("price", F.lit(0)) * F.coalesce("qtty", F.lit(0))).alias("total_ht"),
+        F.count_if(bad).alias("n_bad_lines"),
+    )
+    b = views.select("nr").join(sums, "nr", "left").fillna(0)
+    b = b.withColumn("total_ht", F.coalesce("total_ht", F.lit(0)).cast("decimal(18,4)"))
     assert a.columns == cols
     assert rows_of(a.collect(), cols) == rows_of(b.collect(), cols)
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from bopages.functions.redact import redact_columns
 from bopages.operators import basket as B
 from bopages.operators.dom import parse_html
 from bopages.plans import documents, ingest, logs
@@ -48,10 +49,34 @@ def test_ingest_keeps_other_sales_and_reruns_alike(spark, data_dir, tmp_path):
     def rows(name):
         return sorted(map(str, spark.read.parquet(f"{tmp_path}/{name}").collect()))
 
-    ingest.write_ingest(spark, first, *stored, str(tmp_path))
+    def write(captures):
+        ingest.write_ingest(spark, captures, *stored, str(tmp_path), children=ingest.batch_children(captures, ["basket_lines"]))
+
+    write(first)
     lines = rows("basket_lines")
-    ingest.write_ingest(spark, second, *stored, str(tmp_path))
+    write(second)
     both, errors = rows("basket_lines"), rows("errors")
     assert lines and set(lines) < set(both)
-    ingest.write_ingest(spark, second, *stored, str(tmp_path))
+    write(second)
     assert rows("basket_lines") == both and rows("errors") == errors
+
+
+def test_ingest_writes_what_every_kind_of_page_holds(spark, data_dir):
+    captures = read_table(spark, f"{data_dir}/sf0.001", "captures")
+    tables = ingest.batch_children(captures)
+    gated = {r["nr"] for r in ingest.batch_outcomes(captures).filter("gate_passed").collect()}
+    for name, table in tables.items():
+        rows = table.collect()
+        assert rows, name
+        assert {r["nr"] for r in rows} <= gated, name
+        assert "eyJhbGci" not in str(rows) and "Bearer ey" not in str(rows), name
+
+
+def test_lists_are_redacted(spark):
+    table = spark.createDataFrame([(1, ["gmKey: \"made-up-key\"", None])], "nr long, texts array<string>")
+    assert "made-up-key" not in str(redact_columns(table).collect())
+
+
+def test_batch_without_gated_sales(spark, data_dir):
+    nothing = read_table(spark, f"{data_dir}/sf0.001", "captures").limit(0)
+    assert all(table.count() == 0 for table in ingest.batch_children(nothing, ["basket_lines", "links"]).values())

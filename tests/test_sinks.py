@@ -47,7 +47,7 @@ def test_schema_evolution_reads_old_and_new_files(spark):
 def test_html_archive_limits_and_redacts(spark, data_dir):
     rows = pages.archive_rows(common.latest_pages(spark, f"{data_dir}/sf0.001"), max_bytes=5000).collect()
     for r in rows:
-        assert r["kept"] == (r["content_length"] <= 5000 and r["content_length"] > 0) or r["kept"] is False
+        assert r["kept"] == (0 < r["content_length"] <= 5000) or r["content_length"] == 0
         if r["kept"]:
             assert "websocketAuthToken = \"[REDACTED]\"" in r["html_kept"] or "websocketAuthToken" not in r["html_kept"]
             assert "BOSESSID=[REDACTED]" in r["html_kept"] or "BOSESSID=" not in r["html_kept"]
@@ -62,8 +62,9 @@ def test_ingest_rerun_changes_nothing(spark, data_dir):
     root = f"{data_dir}/odd"
     caps = common.captures(spark, root)
     args = (common.table(spark, root, "runs"), common.table(spark, root, "stored_pages"), common.table(spark, root, "progress"))
-    first = ingest.write_ingest(spark, caps, *args, tempfile.mkdtemp(prefix="ingest-a-"))
-    second = ingest.write_ingest(spark, caps, *args, tempfile.mkdtemp(prefix="ingest-b-"))
+    lines = ingest.batch_children(caps, ["basket_lines"])
+    first = ingest.write_ingest(spark, caps, *args, tempfile.mkdtemp(prefix="ingest-a-"), children=lines)
+    second = ingest.write_ingest(spark, caps, *args, tempfile.mkdtemp(prefix="ingest-b-"), children=lines)
     for name in ("runs", "pages", "progress"):
         a, b = spark.read.parquet(first[name]), spark.read.parquet(second[name])
         assert rows_of(a.collect(), a.columns) == rows_of(b.collect(), a.columns), name
