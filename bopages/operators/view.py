@@ -145,10 +145,13 @@ def embedded_blobs(pages: DataFrame) -> DataFrame:
 
 
 def snippet() -> Column:
-    """Body text nodes (no script or style), trimmed, joined by spaces, capped at 3,000 bytes."""
+    """Body text nodes (no script or style), trimmed, joined by spaces, capped at 3,000 bytes.
+
+    Without a body tag, the body is what follows the head, or the title.
+    """
     body = N.first(N.tag("body"))
     pieces = F.col("dom.pieces")
-    start = F.coalesce(body["ps"], F.lit(0))
+    start = F.coalesce(body["ps"], N.first(N.tag("head"))["pe"], N.first(N.tag("title"))["pe"], F.lit(0))
     end = F.coalesce(body["pe"], F.size(pieces))
     # Slices first, so the per-piece test reads only lambda variables.
     in_body = F.zip_with(

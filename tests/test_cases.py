@@ -306,3 +306,12 @@ def test_text_keeps_stray_angle_brackets_and_merges_around_comments():
     dom = parse_html("<body><td>a < b</td><p>x<!-- note -->y &amp; z</p><script>if (a<b) {}</script></body>")
     assert dom["pieces"] == ["a < b", "x", "y & z", "if (a<b) {}"]
     assert dom["visible"] == [True, True, True, False]
+
+
+@pytest.mark.parametrize("html,expected", [
+    ("<title>Title</title>", None), ("<title>Title</title><p>Text</p>", "Text"), ("<head><title>Title</title></head>", None),
+    ("<html><head><title>Title</title></head><body> A <b>b</b></body></html>", "A b"), ("<p>Only</p>", "Only"),
+])
+def test_title_is_no_body_text(spark, html, expected):
+    pages = with_dom(pages_df(spark, [(1, "u", "view", html)]))
+    assert V.text_snippets(pages).first()["snippet"] == expected
