@@ -27,6 +27,10 @@ SMALL = 8
 HUBS = 8
 #: Minhashes in each key.
 PARTS = 2
+#: Counters by which shingles are ordered from rare to frequent; their number is fixed, so all tasks get them.
+COUNTERS = 1 << 20
+#: Tasks over which the documents that share a frequent shingle are spread.
+SALTS = 8
 
 _RANDOM = np.random.default_rng(7).integers(1, 2**63, (2, 2 * SIDE * PARTS), dtype=np.uint64)
 _MULTIPLIERS, _MASKS = _RANDOM[0] | np.uint64(1), _RANDOM[1]
@@ -195,14 +199,68 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.filter(100 * common >= SIMILARITY * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(counter, n) of the shingles in each batch."""
+    for batch in batches:
+        counters, n = np.unique(batch["shingles"].flatten().to_numpy() & (COUNTERS - 1), return_counts=True)
+        yield pa.record_batch([pa.array(counters), pa.array(n)], names=["counter", "n"])
+
+
+def _rarest(counts: np.ndarray):
+    """A row for each of a document's rarest shingles, as many as no similar document can lack all of."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles, sizes = batch["shingles"].flatten().to_numpy(), batch["shingles"].value_lengths().to_numpy().astype(np.int64)
+            row = np.repeat(np.arange(len(batch)), sizes)
+            shingles = shingles[np.lexsort((shingles, counts[shingles & (COUNTERS - 1)], row))]
+            place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            kept = np.flatnonzero(100 * (sizes[row] - place) >= SIMILARITY * sizes[row])
+            of = pa.array(row[kept])
+            columns = [pa.array(shingles[kept]), *(batch[c].take(of) for c in ("id", "of", "outside")), pa.array(sizes[row[kept]]), pa.array(place[kept])]
+            yield pa.record_batch(columns, names=["shingle", "id", "of", "outside", "size", "place"])
+
+    return run
+
+
+def _crowd_pairs(crowds: DataFrame, group: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs of large slots that may be similar and would still join two groups.
+
+    ``crowds`` has (slot, id), ``group`` (id, of).  Of two such documents one at least is outside the largest
+    group of their slot; those are matched with everyone.  With shingles in one order for all, rare ones first,
+    similar sets share one among the first that exceed what they must have in common, so no pair is missed.
+    """
+    crowds = crowds.join(group, "id", "left").select("slot", "id", F.coalesce("of", "id").alias("of"))
+    largest = crowds.groupBy("slot", "of").count().groupBy("slot").agg(F.max(F.struct("count", "of")).alias("largest"), F.count("*").alias("groups"))
+    members = crowds.join(largest.filter("groups > 1").select("slot", F.col("largest.of").alias("largest")), "slot")
+    members = members.groupBy("id", "of").agg(F.max(F.col("of") != F.col("largest")).alias("outside"))
+    members = stage(members.join(sets, "id"), "crowd-members")
+
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    found = members.select("shingles").mapInArrow(_counted, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    rare = members.mapInArrow(_rarest(counts), "shingle long, id long, of long, outside boolean, size long, place long")
+    rare = stage(rare, "rare-shingles")
+
+    salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    one = rare.filter("outside").select("shingle", salt.alias("salt"), *(F.col(c).alias(f"{c}_a") for c in ("id", "of", "size", "place")))
+    other = rare.withColumn("salt", F.pmod("id", F.lit(SALTS)).cast("int"))
+    # Shingles that sets of these sizes have in common if they are similar, times a constant.
+    common, scale = SIMILARITY * (F.col("size_a") + F.col("size")), 100 + SIMILARITY
+    similar = (scale * (F.col("size_a") - F.col("place_a")) >= common) & (scale * (F.col("size") - F.col("place")) >= common)
+    pairs = one.join(other, ["shingle", "salt"]).filter((F.col("of_a") != F.col("of")) & similar)
+    return pairs.select(F.least("id_a", "id").alias("a"), F.greatest("id_a", "id").alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``documents`` (doc_id long, text string).
 
     Documents are linked if 75 % of the distinct five-word shingles that either has are common to both;
     a component is named after its least doc_id, whose document is kept.  Copies are first reduced to one
     document for each distinct set, tables of minhash keys then propose pairs, and full sets confirm them.
-    Proposals within a slot grow with its rows, not with their square.  First each document is confirmed
-    against its most frequent partner, then all proposals are that could still join two groups.
+    First each document is confirmed against its most frequent partner, then all proposals are that could
+    still join two groups.  A large slot first proposes a few partners for each document; those that this
+    leaves outside the slot's largest group are then matched with all others by their rarest shingles.
 
     A text without words (or null) has no shingles, is linked with nothing and is kept.  A row without
     doc_id cannot be named in a component: its component_id is null and it is kept.  Rows that repeat a
@@ -240,7 +298,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         rest = rest.join(group.select(F.col("id").alias(end), F.col("of").alias(f"group_{end}")), end, "left")
     rest = rest.filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
-    links = linked.union(_confirmed(rest, sets))
+    linked = stage(linked.union(_confirmed(rest, sets)), "links")
+    group = connected_components(linked.toDF("u", "v")).toDF("id", "of")
+    crowds = meetings.filter("b is null").select("slot", F.col("a").alias("id"))
+    links = linked.union(_confirmed(_crowd_pairs(crowds, group, sets), sets))
     for end in ("a", "b"):
         links = links.join(leads.select(F.col("id").alias(end), F.col("lead").alias(f"lead_{end}")), end)
 
