@@ -6,6 +6,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,11 @@ SKIPPED_WORDS = frozenset(
     "notices overlay popup promo promotion related replies reply search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+#: Of these, what never wraps an article, however much text it has.
+OWN_TEXT_WORDS = frozenset(
+    "breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus footer newsletter notice notices replies reply".split()
+)
+OWN_TEXT_TAGS = frozenset("nav footer button select dialog menu iframe object svg canvas audio video map".split())
 #: Elements within a line of text; all others end a block.
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark meter nobr output progress q rp rt "
@@ -49,15 +55,52 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
-
-
-def _step(tag: str, attributes: str, within_article: bool) -> tuple[str, bool]:
-    """(generalised step of a path, whether the element has no text of the article)."""
-    names = [(name.lower(), (a or b or c).lower()) for name, a, b, c in _NAMES.findall(attributes)]
-    words = {word for _, value in names for word in _WORD.findall(value)}
-    skipped = tag in SKIPPED_TAGS or tag == "header" and not within_article or not words.isdisjoint(SKIPPED_WORDS)
-    classes = sorted({re.sub(r"\d+", "#", part) for name, value in names if name == "class" for part in value.split()})
-    return ".".join([tag, *classes]), skipped and tag not in ("html", "body", "article", "main") or bool(_HIDDEN.search(attributes))
+#: Classes that tell how a page is laid out, not what an element holds.
+_LAYOUT = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[-_]\S+|\S+[-_](?:open|closed))(?!\S)")
+
+
+def _words(attributes: str) -> set[str]:
+    """Words of an element's class, id and role."""
+    return {word for _, a, b, c in _NAMES.findall(attributes) for word in _WORD.findall(_LAYOUT.sub(" ", (a or b or c).lower()))}
+
+
+def _step(tag: str, attributes: str) -> str:
+    """Generalised step of a path."""
+    names = [(a or b or c).lower() for name, a, b, c in _NAMES.findall(attributes) if name.lower() == "class"]
+    return ".".join([tag, *sorted({re.sub(r"\d+", "#", part) for value in names for part in value.split()})])
+
+
+@dataclass
+class _Mark:
+    """An element that looks like no part of an article, unless it turns out to wrap one."""
+
+    outer: int  # the next mark around it, or -1
+    may_wrap: bool
+    size: int = 0
+
+
+def _unmarked(found: list[tuple[tuple[str, ...], str, int, int, int]], marks: list[_Mark], articles: list[int]) -> list[tuple[tuple[str, ...], str, int]]:
+    """The blocks outside marked elements; a mark does not count around the page's article or most of its text."""
+    free, held = 0, [0] * len(articles)
+    for _, _, size, mark, article in found:
+        free += size if mark < 0 else 0
+        if article >= 0 and mark == articles[article]:
+            held[article] += size
+        while mark >= 0:
+            marks[mark].size += size
+            mark = marks[mark].outer
+    enough = COVERAGE * sum(size for _, _, size, _, _ in found)
+    wraps = {k for k, mark in enumerate(marks) if mark.may_wrap and mark.size >= enough and mark.size}
+    main = max(range(len(articles)), key=held.__getitem__, default=-1)
+    if main >= 0 and held[main] > free:
+        mark = articles[main]
+        while mark >= 0:
+            wraps.add(mark)
+            mark = marks[mark].outer
+    dropped: dict[int, bool] = {-1: False}
+    for k, mark in enumerate(marks):  # outer marks come first
+        dropped[k] = k not in wraps or dropped[mark.outer]
+    return [(path, text, size) for path, text, size, mark, _ in found if not dropped[mark]]
 
 
 def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
@@ -66,31 +109,33 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     A path names the containers of a block from the outside in, each by its tag and classes with numbers
     levelled, so that pages of one template share their paths.
     """
-    out: list[tuple[tuple[str, ...], str, int]] = []
-    opened: list[tuple[str, tuple[str, ...], bool]] = []  # tag, path, skipped
+    out: list[tuple[tuple[str, ...], str, int, int, int]] = []
+    marks: list[_Mark] = []
+    articles: list[int] = []  # the mark around each
+    opened: list[tuple[str, tuple[str, ...], bool, int, int]] = []  # tag, path, skipped, mark, article
     parts: list[str] = []
     path: tuple[str, ...] = ()
-    skipped, links, linked = False, 0, 0
+    skipped, mark, article, links, linked = False, -1, -1, 0, 0
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            out.append((path, text, max(0, len(text) - linked)))
+            out.append((path, text, max(0, len(text) - linked), mark, article))
         parts.clear()
         linked = 0
 
     def close(count: int) -> None:
-        nonlocal path, skipped, links
-        for tag, _, _ in opened[len(opened) - count :]:
+        nonlocal path, skipped, mark, article, links
+        for tag, *_ in opened[len(opened) - count :]:
             if tag not in INLINE_TAGS:
                 end_block()
             links -= tag == "a"
         del opened[len(opened) - count :]
-        path, skipped = opened[-1][1:] if opened else ((), False)
+        path, skipped, mark, article = opened[-1][1:] if opened else ((), False, -1, -1)
 
     def close_until(tags: frozenset[str], scopes: frozenset[str]) -> None:
-        for depth, (tag, _, _) in enumerate(reversed(opened), 1):
+        for depth, (tag, *_) in enumerate(reversed(opened), 1):
             if tag in tags:
                 return close(depth)
             if tag in scopes:
@@ -118,18 +163,27 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             close_until(frozenset("p"), _SCOPES)
         if tag in _ENDED_BY:
             close_until(_ENDED_BY[tag], _SCOPES - {"td"})
+        hidden = skipped or bool(_HIDDEN.search(token[4]))
+        words = _words(token[4]) if token[4] else set()
+        marked = tag in SKIPPED_TAGS or not words.isdisjoint(SKIPPED_WORDS)
         if tag in INLINE_TAGS or tag == "p":
-            hidden = bool(token[4]) and _step(tag, token[4], True)[1]
-            opened.append((tag, path, skipped or hidden))
+            opened.append((tag, path, hidden or marked, mark, article))
         else:
-            step, no_text = _step(tag, token[4], any(name in ("article", "main") for name, _, _ in opened))
-            opened.append((tag, (*path, step), skipped or no_text))
+            within = mark, article
+            if tag in ("article", "main"):
+                if article < 0 and not marked:
+                    articles.append(mark)
+                    within = mark, len(articles) - 1
+            elif tag not in ("html", "body") and (marked or tag == "header" and not any(name in ("article", "main") for name, *_ in opened)):
+                marks.append(_Mark(mark, tag not in OWN_TEXT_TAGS and words.isdisjoint(OWN_TEXT_WORDS)))
+                within = len(marks) - 1, article
+            opened.append((tag, (*path, _step(tag, token[4])), hidden, *within))
         links += tag == "a"
-        path, skipped = opened[-1][1:]
+        path, skipped, mark, article = opened[-1][1:]
     if not skipped:
         parts.append(html.unescape(page[at:]))
     end_block()
-    return out
+    return _unmarked(out, marks, articles)
 
 
 def best_path(found: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, ...]:
