@@ -9,15 +9,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bopages.llm.common import read_documents, sized, stage
 
 #: Share of a page's text that a container must hold to be taken for its article.
 COVERAGE = 0.85
+#: Paths of a host that its pages try before their own.
+TEMPLATES = 8
 #: Hosts up to which their paths are sent to every task.
-BROADCAST_HOSTS = 200_000
+BROADCAST_HOSTS = 100_000
 
 #: Elements without text of the article, wherever they stand.
 SKIPPED_TAGS = frozenset("nav footer aside form button select dialog menu iframe object svg canvas audio video map head".split())
@@ -201,6 +203,15 @@ def text_at(found: list[tuple[tuple[str, ...], str, int]], path: tuple[str, ...]
     return " ".join(text for at, text, _ in found if at[: len(path)] == path)
 
 
+def article_text(found: list[tuple[tuple[str, ...], str, int]], paths: list[tuple[str, ...]]) -> str:
+    """The text at the first of a host's ``paths`` that holds most of the page's text outside links, else at its own."""
+    whole = sum(size for _, _, size in found)
+    for path in paths:
+        if 2 * sum(size for at, _, size in found if at[: len(path)] == path) > whole:
+            return text_at(found, path)
+    return text_at(found, best_path(found))
+
+
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [blocks(page or "") for page in batch["html"].to_pylist()]
@@ -212,18 +223,17 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for page, path in zip(batch["html"].to_pylist(), batch["path"].to_pylist()):
-            found = blocks(page or "")
-            texts.append((path and text_at(found, tuple(path.split(" ")))) or text_at(found, best_path(found)))
+        for page, paths in zip(batch["html"].to_pylist(), batch["paths"].to_pylist()):
+            texts.append(article_text(blocks(page or ""), [tuple(path.split()) for path in paths or []]))
         yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) for every row of ``pages`` (page_id, url, html).
 
-    Each page proposes the path of tags and classes that holds most of its text; the path with most pages
-    wins on its host, and all pages of the host are read there.  A page without that path, or without a
-    host, is read at its own.  Blocks are joined by one space; nothing below the path is dropped but
+    Each page proposes the path of tags and classes that holds most of its text.  A page is read at the path
+    with most pages of its host that holds most of its text too, so each template of a host has its own.  A
+    page without such a path, or without a host, is read at its own.  Blocks are joined by one space; nothing below the path is dropped but
     menus, forms, adverts, notices, comments and the like.
 
     Null and empty pages give an empty text; rows that repeat are read alike; an empty table gives an empty result.
@@ -232,9 +242,11 @@ def main_text(pages: DataFrame) -> DataFrame:
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host.alias("host"))
     votes = pages.filter("host is not null").select("host", "html").mapInArrow(_votes, "host string, path string, size long")
     votes = votes.filter("size > 0").groupBy("host", "path").agg(F.count("*").alias("pages"), F.sum("size").alias("size"))
-    winners = votes.groupBy("host").agg(F.max(F.struct("pages", "size", "path")).alias("best")).select("host", "best.path")
+    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("pages"), F.desc("size"), "path"))
+    winners = votes.withColumn("place", place).filter(F.col("place") <= TEMPLATES)
+    winners = winners.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("place", "path"))).alias("best")).select("host", F.col("best.path").alias("paths"))
     read = pages.join(sized(stage(winners, "host-paths"), BROADCAST_HOSTS), "host", "left")
-    return read.select("page_id", "url", "html", "path").mapInArrow(_extracted, "page_id long, url string, text string")
+    return read.select("page_id", "url", "html", "paths").mapInArrow(_extracted, "page_id long, url string, text string")
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
