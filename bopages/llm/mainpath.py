@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import Counter
@@ -203,48 +204,98 @@ def text_at(found: list[tuple[tuple[str, ...], str, int]], path: tuple[str, ...]
     return " ".join(text for at, text, _ in found if at[: len(path)] == path)
 
 
-def article_text(found: list[tuple[tuple[str, ...], str, int]], paths: list[tuple[str, ...]]) -> str:
-    """The text at the first of a host's ``paths`` that holds most of the page's text outside links, else at its own."""
+def article_depth(path: tuple[str, ...]) -> int:
+    """Steps of a path down to its innermost article or main element, 0 without one."""
+    return max((depth for depth, step in enumerate(path, 1) if step.split(".")[0] in ("article", "main")), default=0)
+
+
+def article_text(found: list[tuple[tuple[str, ...], str, int]], paths: list[tuple[tuple[str, ...], int]]) -> str:
+    """The text around the first of a host's ``paths`` that holds most of the page's text outside links, else around its own.
+
+    Each path comes with the number of its steps that lead to the container to be read.
+    """
     whole = sum(size for _, _, size in found)
-    for path in paths:
+    for path, depth in paths:
         if 2 * sum(size for at, _, size in found if at[: len(path)] == path) > whole:
-            return text_at(found, path)
-    return text_at(found, best_path(found))
+            return text_at(found, path[:depth])
+    own = best_path(found)
+    return text_at(found, own[: article_depth(own)])
+
+
+def _number(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def _around(found: list[tuple[tuple[str, ...], str, int]], path: tuple[str, ...]) -> list[dict[str, int]]:
+    """Blocks outside a path, each with the steps that it shares with the path."""
+    out = []
+    for at, text, _ in found:
+        shared = next((k for k, (a, b) in enumerate(zip(at, path)) if a != b), min(len(at), len(path)))
+        if shared < len(path):
+            out.append({"depth": shared, "block": _number(text), "chars": len(text)})
+    return out
+
+
+_AROUND = pa.list_(pa.struct([("depth", pa.int32()), ("block", pa.int64()), ("chars", pa.int64())]))
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [blocks(page or "") for page in batch["html"].to_pylist()]
-        sizes = [sum(size for _, _, size in page) for page in found]
-        paths = [" ".join(best_path(page)) for page in found]
-        yield pa.record_batch([batch["host"], pa.array(paths, pa.string()), pa.array(sizes, pa.int64())], names=["host", "path", "size"])
+        paths = [best_path(page) for page in found]
+        depths = [article_depth(path) for path in paths]
+        columns = [
+            batch["host"],
+            pa.array([" ".join(path) for path in paths], pa.string()),
+            pa.array([sum(size for _, _, size in page) for page in found], pa.int64()),
+            pa.array(depths, pa.int32()),
+            pa.array([_number(text_at(page, path)) for page, path in zip(found, paths)], pa.int64()),
+            pa.array([[] if depth else _around(page, path) for page, path, depth in zip(found, paths, depths)], _AROUND),
+        ]
+        yield pa.record_batch(columns, names=["host", "path", "size", "depth", "body", "around"])
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for page, paths in zip(batch["html"].to_pylist(), batch["paths"].to_pylist()):
-            texts.append(article_text(blocks(page or ""), [tuple(path.split()) for path in paths or []]))
+            texts.append(article_text(blocks(page or ""), [(tuple(x["path"].split()), x["depth"]) for x in paths or []]))
         yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
 
+def _read_from(votes: DataFrame) -> DataFrame:
+    """(host, path, from_depth) of paths around which text repeats: the outermost container without such text.
+
+    A level of containers repeats if most of the text that it adds also stands beside other articles.
+    """
+    added = votes.select("host", "path", "body", F.inline("around"))
+    added = added.groupBy("host", "path", "depth", "block").agg(F.sum("chars").alias("chars"), (F.min("body") != F.max("body")).alias("repeats"))
+    levels = added.groupBy("host", "path", "depth").agg(F.sum("chars").alias("chars"), F.sum(F.when(F.col("repeats"), F.col("chars")).otherwise(0)).alias("repeated"))
+    return levels.filter("2 * repeated > chars").groupBy("host", "path").agg((F.max("depth") + 1).alias("from_depth"))
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) for every row of ``pages`` (page_id, url, html).
 
     Each page proposes the path of tags and classes that holds most of its text.  A page is read at the path
     with most pages of its host that holds most of its text too, so each template of a host has its own.  A
-    page without such a path, or without a host, is read at its own.  Blocks are joined by one space; nothing below the path is dropped but
+    page without such a path, or without a host, is read at its own.  From there the text goes up to the article
+    or main element around it, or else as far as no text is added that repeats across the host.  Blocks are joined by one space; nothing else is dropped but
     menus, forms, adverts, notices, comments and the like.
 
     Null and empty pages give an empty text; rows that repeat are read alike; an empty table gives an empty result.
     """
     host = F.lower(F.nullif(F.regexp_extract("url", r"^\s*[A-Za-z][A-Za-z0-9+.-]*://([^/?#\s]*)", 1), F.lit("")))
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host.alias("host"))
-    votes = pages.filter("host is not null").select("host", "html").mapInArrow(_votes, "host string, path string, size long")
-    votes = votes.filter("size > 0").groupBy("host", "path").agg(F.count("*").alias("pages"), F.sum("size").alias("size"))
+    votes = pages.filter("host is not null").select("host", "html").mapInArrow(
+        _votes, "host string, path string, size long, depth int, body long, around array<struct<depth:int,block:long,chars:long>>"
+    )
+    votes = stage(votes.filter("size > 0"), "page-paths")
+    counted = votes.groupBy("host", "path").agg(F.count("*").alias("pages"), F.sum("size").alias("size"), F.max("depth").alias("depth"))
     place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("pages"), F.desc("size"), "path"))
-    winners = votes.withColumn("place", place).filter(F.col("place") <= TEMPLATES)
-    winners = winners.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("place", "path"))).alias("best")).select("host", F.col("best.path").alias("paths"))
+    winners = counted.withColumn("place", place).filter(F.col("place") <= TEMPLATES)
+    winners = winners.join(_read_from(votes), ["host", "path"], "left").withColumn("depth", F.coalesce("from_depth", "depth"))
+    winners = winners.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("place", "path", "depth"))).alias("paths"))
     read = pages.join(sized(stage(winners, "host-paths"), BROADCAST_HOSTS), "host", "left")
     return read.select("page_id", "url", "html", "paths").mapInArrow(_extracted, "page_id long, url string, text string")
 
