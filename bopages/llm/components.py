@@ -9,8 +9,11 @@ from bopages.llm.common import stage
 
 
 def _least_neighbour(edges: DataFrame) -> DataFrame:
-    """Each edge with ``low``, the least node that ``u`` touches; joined, not collected, so a hub can be split."""
-    low = edges.groupBy("u").agg(F.min("v").alias("low"))
+    """Each edge with ``low``, the least node that ``u`` touches.
+
+    These nodes are written before the join: only a join of two plain tables lets Spark spread the edges of a hub.
+    """
+    low = stage(edges.groupBy("u").agg(F.min("v").alias("low")), "least-neighbours")
     return edges.join(low, "u")
 
 

@@ -23,8 +23,9 @@ SIMILARITY = 75
 SIDE = 10
 #: Rows up to which all pairs of a slot are proposed.
 SMALL = 8
-#: Hubs of a larger slot.
-HUBS = 8
+#: Hubs of a larger slot: those of its documents that meet most others in all their slots. Copies with changes differ
+#: from each other more than from their common origin, so a hub is a partner that most are similar enough to.
+HUBS = 2
 #: Minhashes in each key.
 PARTS = 2
 #: Counters by which shingles are ordered from rare to frequent; their number is fixed, so all tasks get them.
@@ -92,29 +93,50 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row (slot, near, id) for each document and table; ``near`` sorts like documents of a slot together."""
+def _slots(keys: np.ndarray) -> np.ndarray:
+    """The slot of each document in each table, from keys (document, side, key)."""
     order = np.arange(SIDE, dtype=np.uint64)
+    return T.mix(keys[:, 0, :, None] * np.uint64(3) + (keys[:, 1, None, :] ^ (order[:, None] * np.uint64(SIDE) + order)))
+
+
+def _some_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """A few rows at a time, since each has many slots, with their keys (document, side, key)."""
     for whole in batches:
         for first in range(0, len(whole), 500):
             batch = whole.slice(first, 500)
-            keys = batch["keys"].flatten().to_numpy().view(np.uint64).reshape(len(batch), 2, SIDE)
-            left, right = keys[:, 0, :, None], keys[:, 1, None, :]
-            slots = T.mix(left * np.uint64(3) + (right ^ (order[:, None] * np.uint64(SIDE) + order)))
-            near = np.zeros_like(slots)
-            for step in range(1, 5):  # 16 bits each of the next four keys on the left
-                near = (near << np.uint64(16)) | (np.roll(left, -step, axis=1) >> np.uint64(48))
-            yield pa.record_batch(
-                [pa.array(slots.ravel().view(np.int64)), pa.array(near.ravel().view(np.int64)), pa.array(np.repeat(batch["id"].to_numpy(), SIDE * SIDE))],
-                names=["slot", "near", "id"],
-            )
+            yield batch, batch["keys"].flatten().to_numpy().view(np.uint64).reshape(len(batch), 2, SIDE)
+
+
+def _tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row (slot, near, id) for each document and table; ``near`` sorts like documents of a slot together."""
+    for batch, keys in _some_keys(batches):
+        slots = _slots(keys)
+        near = np.zeros_like(slots)
+        for step in range(1, 5):  # 16 bits each of the next four keys on the left
+            near = (near << np.uint64(16)) | (np.roll(keys[:, 0, :, None], -step, axis=1) >> np.uint64(48))
+        yield pa.record_batch(
+            [pa.array(slots.ravel().view(np.int64)), pa.array(near.ravel().view(np.int64)), pa.array(np.repeat(batch["id"].to_numpy(), SIDE * SIDE))],
+            names=["slot", "near", "id"],
+        )
+
+
+def _crowded(large: np.ndarray):
+    """A row (slot, id, of) for each document and large slot; ``large`` is the filter over these slots."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, keys in _some_keys(batches):
+            slots = _slots(keys).reshape(len(batch), -1)
+            row, table = np.nonzero(in_filter(large, slots.ravel()).reshape(slots.shape))
+            yield pa.record_batch([pa.array(slots[row, table].view(np.int64)), *(batch[c].take(pa.array(row)) for c in ("id", "of"))], names=["slot", "id", "of"])
+
+    return run
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Who meets whom in sorted slots: rows (slot, a, b, size).
 
     A slot of up to ``SMALL`` rows gives all its pairs, without slot and size.  A larger one gives each row
-    and its neighbour as a pair, and each row alone (b null) with the slot and its size, for ``_hub_pairs``.
+    and its neighbour as a pair, and each row alone (b null) with the slot and its size.
     """
     slots, ids, crowded = np.zeros(0, np.int64), np.zeros(0, np.int64), None
 
@@ -155,18 +177,21 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield found(slots, ids, crowded)
 
 
-def _hub_pairs(crowds: DataFrame) -> DataFrame:
-    """Each row of a large slot with the slot's hubs, the documents that meet most others in all their slots.
-
-    Copies with changes differ from each other more than from their common origin, so a hub is a
-    partner that most of them are similar enough to.
-    """
-    rank = crowds.groupBy("a").agg(F.sum("size").alias("rank"))
-    crowds = crowds.join(rank, "a")
-    hubs = crowds.groupBy("slot", F.pmod("a", F.lit(HUBS))).agg(F.max(F.struct("rank", "a")).alias("hub"))
-    hubs = hubs.select("slot", F.col("hub.a").alias("hub"))
-    pairs = crowds.join(hubs, "slot").filter("a <> hub")
-    return pairs.select(F.least("a", "hub").alias("a"), F.greatest("a", "hub").alias("b"))
+def _with_hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) of each row with the first ones of its slot; rows come sorted by slot."""
+    slots, ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for batch in batches:
+        known = len(slots)  # hubs of the slot in which the last batch ended
+        slots, ids = np.concatenate([slots, batch["slot"].to_numpy()]), np.concatenate([ids, batch["id"].to_numpy()])
+        if not len(slots):
+            continue
+        starts = np.flatnonzero(np.concatenate([[True], slots[1:] != slots[:-1]]))
+        first, row = np.repeat(starts, np.diff(starts, append=len(slots))), np.arange(len(slots))
+        for place in range(HUBS):
+            new = np.flatnonzero((first + place < row) & (row >= known))
+            hub = ids[first[new] + place]
+            yield pa.record_batch([pa.array(np.minimum(ids[new], hub)), pa.array(np.maximum(ids[new], hub))], names=["a", "b"])
+        slots, ids = slots[starts[-1] :][:HUBS], ids[starts[-1] :][:HUBS]
 
 
 def _set_names(sets: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -223,14 +248,13 @@ def _rarest(counts: np.ndarray):
     return run
 
 
-def _crowd_pairs(crowds: DataFrame, group: DataFrame, sets: DataFrame) -> DataFrame:
+def _crowd_pairs(crowds: DataFrame, sets: DataFrame) -> DataFrame:
     """All pairs of large slots that may be similar and would still join two groups.
 
-    ``crowds`` has (slot, id), ``group`` (id, of).  Of two such documents one at least is outside the largest
-    group of their slot; those are matched with everyone.  With shingles in one order for all, rare ones first,
+    ``crowds`` has (slot, id, of), ``of`` being the document's group.  Of two such documents one at least is outside the
+    largest group of their slot; those are matched with everyone.  With shingles in one order for all, rare ones first,
     similar sets share one among the first that exceed what they must have in common, so no pair is missed.
     """
-    crowds = crowds.join(group, "id", "left").select("slot", "id", F.coalesce("of", "id").alias("of"))
     largest = crowds.groupBy("slot", "of").count().groupBy("slot").agg(F.max(F.struct("count", "of")).alias("largest"), F.count("*").alias("groups"))
     members = crowds.join(largest.filter("groups > 1").select("slot", F.col("largest.of").alias("largest")), "slot")
     members = members.groupBy("id", "of").agg(F.max(F.col("of") != F.col("largest")).alias("outside"))
@@ -279,7 +303,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     slots = classes.select(F.col("set_a").alias("id"), "keys").mapInArrow(_tables, "slot long, near long, id long")
     slots = slots.repartition("slot").sortWithinPartitions("slot", "near")
     meetings = stage(slots.mapInArrow(_meetings, "slot long, a long, b long, size long"), "meetings")
-    pairs = meetings.filter("b is not null").select("a", "b").union(_hub_pairs(meetings.filter("b is null")))
+    # Documents of large slots, with the number of others they meet there; their slots are then dealt again by rank.
+    alone = meetings.filter("b is null")
+    crowd = alone.groupBy(F.col("a").alias("id")).agg(F.sum("size").alias("rank")).join(classes.select(F.col("set_a").alias("id"), "keys"), "id")
+    crowd, large = stage(crowd, "crowd"), _crowded(bit_filter(alone.select("slot").distinct(), F.col("slot")))
+    ranked = crowd.select("id", "keys", F.col("rank").alias("of")).mapInArrow(large, "slot long, id long, of long")
+    hubs = ranked.repartition("slot").sortWithinPartitions("slot", F.desc("of"), "id").mapInArrow(_with_hubs, "a long, b long")
+    pairs = meetings.filter("b is not null").select("a", "b").union(hubs)
     pairs = stage(pairs.groupBy("a", "b").agg(F.count("*").alias("votes")), "pairs")
 
     suspects = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
@@ -300,8 +330,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     rest = rest.filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
     linked = stage(linked.union(_confirmed(rest, sets)), "links")
     group = connected_components(linked.toDF("u", "v")).toDF("id", "of")
-    crowds = meetings.filter("b is null").select("slot", F.col("a").alias("id"))
-    links = linked.union(_confirmed(_crowd_pairs(crowds, group, sets), sets))
+    crowds = crowd.join(group, "id", "left").select("id", "keys", F.coalesce("of", "id").alias("of")).mapInArrow(large, "slot long, id long, of long")
+    links = linked.union(_confirmed(_crowd_pairs(stage(crowds, "crowd-groups"), sets), sets))
     for end in ("a", "b"):
         links = links.join(leads.select(F.col("id").alias(end), F.col("lead").alias(f"lead_{end}")), end)
 
