@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bopages.session import checkpoint_dir
+from bopages.session import staged as stage
 
 #: Rows a side may have to be broadcast (about 16 bytes each once hashed); beyond it Spark shuffles both sides.
 BROADCAST_ROWS = 2_000_000
@@ -22,14 +20,6 @@ def read_documents(spark: SparkSession, root: str, name: str = "documents") -> D
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once under the shared checkpoint folder and read it back, which cuts the lineage."""
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def sized(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``rows`` rows, else unchanged (Spark then shuffles)."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df

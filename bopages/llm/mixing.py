@@ -69,7 +69,9 @@ def _rounded(documents: DataFrame) -> DataFrame:
     """``documents`` (doc_id, source, size, n, rate, bucket, ...) with whole ``copies`` near their rates.
 
     Within a bucket, from the longest document down, each takes its rate rounded down, and once more if the
-    words still owed are at least half its own; so a bucket ends within a few words of its target.
+    words still owed are at least half its own.  What is owed starts anywhere between plus and minus half the
+    longest document, so that long ones are taken at their rate too; all but the longest eighth then make up
+    for that start, and a bucket ends within a few words of its target.
     """
     item = F.struct((F.col("size") * F.col("n")).alias("words"), "doc_id", "size", "n", "rate")
     grouped = documents.groupBy("source", "source_size", "target", "bucket").agg(F.sort_array(F.collect_list(item), asc=False).alias("items"))
@@ -83,8 +85,16 @@ def _rounded(documents: DataFrame) -> DataFrame:
         row = F.struct(x["doc_id"].alias("doc_id"), x["size"].alias("size"), x["n"].alias("n"), copies.alias("copies"))
         return F.struct((owed - more * x["words"]).cast("double").alias("owed"), F.concat(done["rows"], F.array(row)).cast(kind).alias("rows"))
 
-    start = F.struct(F.lit(0.0).alias("owed"), F.array().cast(kind).alias("rows"))
-    rows = F.aggregate("items", start, take, lambda done: done["rows"])
+    longest = F.ceil(F.size("items") / 8).cast("int")
+    shorter = F.slice("items", longest + 1, F.size("items") - longest)
+    part = F.col("items")[0]["rate"] % 1  # a bucket has one rate
+    # The others can take no more, and give back no less, than this.
+    room = 2 * F.least(part, 1 - part) * F.aggregate(shorter, F.lit(0).cast("long"), lambda total, x: total + x["words"])
+    drawn = (F.pmod(F.xxhash64("source", "bucket", F.lit("start")), F.lit(1000)) / 999 - 0.5) * F.least(F.col("items")[0]["words"], room)
+    longer = F.aggregate(F.slice("items", F.lit(1), longest), F.struct(F.col("drawn").alias("owed"), F.array().cast(kind).alias("rows")), take)
+    rest = F.struct((F.col("longer.owed") - F.col("drawn")).alias("owed"), F.col("longer.rows").alias("rows"))
+    grouped = grouped.withColumn("drawn", drawn).withColumn("longer", longer)
+    rows = F.aggregate(shorter, rest, take, lambda done: done["rows"])
     return grouped.select("source", "source_size", "target", F.inline(rows))
 
 

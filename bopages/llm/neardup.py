@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bopages.llm import textarrays as T
 from bopages.llm.common import bit_filter, in_filter, read_documents, sized, stage, without
-from bopages.llm.components import connected_components
+from bopages.operators.components import connected_components
 
 #: Words of a shingle.
 SHINGLE = 5
