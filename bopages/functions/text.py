@@ -34,6 +34,17 @@ def amount(c: Column, strip_currency: bool = False) -> Column:
     return F.try_cast(run, AMOUNT) if hasattr(F, "try_cast") else run.try_cast(AMOUNT)
 
 
+def signed_amount(c: Column) -> Column:
+    """A printed amount read in full: ``-1.234,56 €`` is -1234.56.
+
+    A comma or dot before exactly three digits groups thousands, any other is the decimal mark.  White space of any kind,
+    currency signs and letters don't count.  NULL if no number is left.
+    """
+    bare = F.regexp_replace(c, r"[\s\p{Z}\p{L}\p{Sc}]", "")
+    plain = F.translate(F.regexp_replace(bare, r"[.,](?=[0-9]{3}(?![0-9]))", ""), ",", ".")
+    return F.when(plain.rlike(r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"), plain.try_cast(AMOUNT))
+
+
 def amount_is_lossy(text: Column, value: Column) -> Column:
     """True when a printed amount reads as NULL, had a minus sign before its digits, or digits split by a no-break space."""
     return (

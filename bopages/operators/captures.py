@@ -54,6 +54,14 @@ def latest_modals(captures: DataFrame) -> DataFrame:
     return with_page_type(latest_capture(captures.filter(urls.is_modal(F.col("url")))))
 
 
+def latest_of_sales(captures: DataFrame) -> DataFrame:
+    """The latest capture of each page type and of each detail modal that a sale has, whatever number its URL names."""
+    url = F.col("url")
+    rows = captures.filter(urls.is_page(url) | urls.is_modal(url)).withColumn("kind", F.when(urls.is_modal(url), url).otherwise(urls.page_type(url)))
+    latest = rows.groupBy("nr", "kind").agg(F.max(F.struct(*[c for c in _WINNER_ORDER if c != "nr"], "url")).alias("w"))
+    return latest.select(*[F.col("nr") if c == "nr" else F.col("w")[c].alias(c) for c in CAPTURE_COLUMNS])
+
+
 def usable(df: DataFrame) -> DataFrame:
     """Pages with status 200 and a non-empty body."""
     return df.filter((F.col("status_code") == 200) & (F.length("html") > 0))

@@ -103,9 +103,9 @@ def _integer(name: str) -> Column:
     return F.coalesce(F.col("numbers")[name], digits)
 
 
-def _amount(name: str) -> Column:
+def _amount(name: str, read=T.amount) -> Column:
     """JSON numbers as they are, and texts read as printed amounts."""
-    return F.when(F.col("numbers")[name].isNotNull(), _get(name).try_cast(T.AMOUNT)).otherwise(T.amount(_get(name)))
+    return F.when(F.col("numbers")[name].isNotNull(), _get(name).try_cast(T.AMOUNT)).otherwise(read(_get(name)))
 
 
 def _extras(chosen: list[str]) -> Column:
@@ -113,7 +113,7 @@ def _extras(chosen: list[str]) -> Column:
     return F.map_filter("item", lambda k, v: ~F.array_contains(names, k))
 
 
-def payment_requests(staged: DataFrame) -> DataFrame:
+def payment_requests(staged: DataFrame, read=T.amount) -> DataFrame:
     """Direct-debit request rows: tables whose first row has a request key and is not a transaction table."""
     rows = _kind_rows(
         staged,
@@ -126,7 +126,7 @@ def payment_requests(staged: DataFrame) -> DataFrame:
         _integer("nr").alias("detail_nr"),
         _integer("ordernr").alias("ordernr"),
         _get("bref").alias("bref"),
-        _amount("amount").alias("amount"),
+        _amount("amount", read).alias("amount"),
         _get("state").alias("state"),
         _get("paymentid").alias("paymentid"),
         _integer("transactionnr").alias("transactionnr"),
@@ -134,7 +134,7 @@ def payment_requests(staged: DataFrame) -> DataFrame:
     )
 
 
-def transactions(staged: DataFrame) -> DataFrame:
+def transactions(staged: DataFrame, read=T.amount) -> DataFrame:
     """Transaction rows: tables whose first row has all of paymentmethodnr, date, amount and num."""
     rows = _kind_rows(staged, lambda keys: _has_all(keys, rules.TRANSACTION_KEYS))
     cols = ["nr", "ordernr", "billnr", "amount", "date", "num", "paymentmethodnr"]
@@ -144,7 +144,7 @@ def transactions(staged: DataFrame) -> DataFrame:
         _integer("nr").alias("detail_nr"),
         _integer("ordernr").alias("ordernr"),
         _integer("billnr").alias("billnr"),
-        _amount("amount").alias("amount"),
+        _amount("amount", read).alias("amount"),
         _get("date").alias("date"),
         _get("num").alias("num"),
         _integer("paymentmethodnr").alias("paymentmethodnr"),
@@ -152,7 +152,7 @@ def transactions(staged: DataFrame) -> DataFrame:
     )
 
 
-def payment_summary(pages: DataFrame) -> DataFrame:
+def payment_summary(pages: DataFrame, read=T.amount) -> DataFrame:
     """Printed status, total due, total paid and balance; one row per page even when all are NULL."""
 
     def field(name: str) -> Column:
@@ -162,9 +162,9 @@ def payment_summary(pages: DataFrame) -> DataFrame:
     return pages.select(
         "nr",
         status.alias("status"),
-        T.amount(field("total-due")).alias("total_due"),
-        T.amount(field("total-paid")).alias("total_paid"),
-        T.amount(field("balance")).alias("balance"),
+        read(field("total-due")).alias("total_due"),
+        read(field("total-paid")).alias("total_paid"),
+        read(field("balance")).alias("balance"),
     )
 
 

@@ -143,9 +143,20 @@ def write_ingest(spark: SparkSession, captures: DataFrame, stored_runs: DataFram
     Child tables (``nr``-keyed DataFrames, by default ``batch_children``) replace the rows of the
     batch's sales and keep those of all others.  Every text is redacted before writing.  Failed
     fetches go to the error log, classified, in a part of their own for each batch.  So a rerun of
-    the same batch leaves all tables as they are.
+    the same batch leaves all tables as they are.  ``stored_runs``, ``stored_pages`` and ``progress`` are where the first
+    batch starts from; later ones go on from what is under ``out``.
     """
     out = out.rstrip("/")
+    stored_pages, stored_runs, progress = (
+        given if found is None else found
+        for given, found in ((given, stored_rows(spark, f"{out}/{name}")) for given, name in ((stored_pages, "stored_pages"), (stored_runs, "runs"), (progress, "progress")))
+    )
+
+    def overwrite(rows: DataFrame, name: str) -> str:
+        # Staged first, since the folder is read and written.
+        common.stage(spark, rows, name, partition_by=None).write.mode("overwrite").parquet(f"{out}/{name}")
+        return f"{out}/{name}"
+
     batch_time = batch_time if batch_time is not None else default_batch_time(captures)
     # Every table below needs the batch's sales: they are found once, not once for each.
     batch_sales = common.stage(spark, batch_outcomes(captures).select("nr", "status", "fetched_at"), "batch-sales", partition_by=None)
@@ -153,25 +164,20 @@ def write_ingest(spark: SparkSession, captures: DataFrame, stored_runs: DataFram
 
     new_pages = batch_page_rows(captures).withColumn("stored_at", F.lit(batch_time).cast("timestamp"))
     pages = S.replace_sales(stored_pages.select(*S.PAGE_COLUMNS), new_pages, batch_sales)
-    paths["pages"] = f"{out}/stored_pages"
-    pages.write.mode("overwrite").parquet(paths["pages"])
+    paths["pages"] = overwrite(pages, "stored_pages")
 
     for name, table in (children if children is not None else batch_children(captures)).items():
-        paths[name] = f"{out}/{name}"
         rows = R.redact_columns(table).join(batch_sales.select("nr"), "nr", "left_semi")
-        stored = stored_rows(spark, paths[name])
+        stored = stored_rows(spark, f"{out}/{name}")
         if stored is not None:
             rows = rows.unionByName(stored.join(batch_sales.select("nr"), "nr", "left_anti"), allowMissingColumns=True)
-        # Staged first, since the folder is read and written.
-        common.stage(spark, rows, name, partition_by=None).write.mode("overwrite").parquet(paths[name])
+        paths[name] = overwrite(rows, name)
 
     paths["errors"] = f"{out}/errors"
     batch = f"batch={batch_time:%Y%m%dT%H%M%S%f}"
     fetch_error_rows(captures).write.mode("overwrite").partitionBy("day").parquet(f"{paths['errors']}/{batch}")
 
-    runs = build_run_rows(stored_runs, captures, batch_time)
-    paths["runs"] = f"{out}/runs"
-    runs.write.mode("overwrite").parquet(paths["runs"])
+    paths["runs"] = overwrite(build_run_rows(stored_runs, captures, batch_time), "runs")
 
     marks = batch_sales.select(
         "nr",
@@ -179,7 +185,5 @@ def write_ingest(spark: SparkSession, captures: DataFrame, stored_runs: DataFram
         F.col("fetched_at").alias("ts"),
         F.lit(None).cast("int").alias("status_code"),
     )
-    done = S.progress_merge(progress, marks)
-    paths["progress"] = f"{out}/progress"
-    done.write.mode("overwrite").parquet(paths["progress"])
+    paths["progress"] = overwrite(S.progress_merge(progress, marks), "progress")
     return paths

@@ -54,7 +54,12 @@ def test_ingest_keeps_other_sales_and_reruns_alike(spark, data_dir, tmp_path):
 
     write(first)
     lines = rows("basket_lines")
+    saved = [(r["nr"], r["status"]) for r in spark.read.parquet(f"{tmp_path}/runs").filter(F.col("nr") <= middle).collect()]
+    # A batch may also start from the tables that the last one wrote.
+    stored[:] = [spark.read.parquet(f"{tmp_path}/{name}") for name in ("runs", "stored_pages", "progress")]
     write(second)
+    kept = [(r["nr"], r["status"]) for r in spark.read.parquet(f"{tmp_path}/runs").filter(F.col("nr") <= middle).collect()]
+    assert saved and sorted(saved) == sorted(kept)
     both, errors = rows("basket_lines"), rows("errors")
     assert lines and set(lines) < set(both)
     write(second)
