@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bopages.functions import text as T
 from bopages.plans import review as R
+from bopages.sources.tables import schema
 
 
 def when(minutes):
@@ -95,6 +96,27 @@ def test_recovery_keeps_newer_rows_and_repeats_alike(spark):
     assert sorted(map(repr, twice.drop("recovered").collect())) == sorted(map(repr, once.drop("recovered").collect()))
 
 
+def test_each_reason_to_fetch_again(spark):
+    popup = "double session: fermer la session"
+    pages = [(1, 200, "fine"), (1, None, None), (2, 200, popup), (3, 500, "x"), (4, 200, ""), (5, 200, None), (6, 404, "x"), (7, 200, "old"), (7, 200, "fine")]
+    rows = [(nr, f"u{nr}", f"u{nr}", code, html, when(i), "r", 1, None) for i, (nr, code, html) in enumerate(pages)]
+    rows.append((8, "u8", "https://host/login", 302, "", when(0), "r", 1, None))
+    found = R.url_states(spark.createDataFrame(rows, schema("captures")))
+    assert {r["url"]: r["reason"] for r in found.collect()} == {
+        "u1": "no_response", "u2": "double_session_popup", "u3": "http_error_500", "u4": "no_html_content", "u5": "no_html_content",
+        "u6": "http_error_404", "u7": None, "u8": "login_page",
+    }
+
+
+def test_refetch_plan_opens_steps_by_good_pages(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    plan = R.refetch_plan(spark, root).collect()
+    assert len({(r["nr"], r["url"]) for r in plan}) == len(plan)
+    broken = {r["nr"] for r in plan if r["page_type"] == "view"}
+    assert broken and not any(r["nr"] in broken for r in plan if r["page_type"] != "view")
+    assert {r["reason"] for r in plan} & {"never_captured"}
+
+
 def test_reviews_of_captures(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     history = R.sale_history(spark, root).collect()
