@@ -55,11 +55,15 @@ def latest_modals(captures: DataFrame) -> DataFrame:
 
 
 def latest_of_sales(captures: DataFrame) -> DataFrame:
-    """The latest capture of each page type and of each detail modal that a sale has, whatever number its URL names."""
+    """The latest capture of each page type and of each detail modal that a sale has, whatever number its URL names.
+
+    Further columns, such as facts about the body, stay with their capture.
+    """
+    more = [c for c in captures.columns if c not in CAPTURE_COLUMNS]
     url = F.col("url")
     rows = captures.filter(urls.is_page(url) | urls.is_modal(url)).withColumn("kind", F.when(urls.is_modal(url), url).otherwise(urls.page_type(url)))
-    latest = rows.groupBy("nr", "kind").agg(F.max(F.struct(*[c for c in _WINNER_ORDER if c != "nr"], "url")).alias("w"))
-    return latest.select(*[F.col("nr") if c == "nr" else F.col("w")[c].alias(c) for c in CAPTURE_COLUMNS])
+    latest = rows.groupBy("nr", "kind").agg(F.max(F.struct(*[c for c in _WINNER_ORDER if c != "nr"], "url", *more)).alias("w"))
+    return latest.select(*[F.col("nr") if c == "nr" else F.col("w")[c].alias(c) for c in CAPTURE_COLUMNS + more])
 
 
 def usable(df: DataFrame) -> DataFrame:

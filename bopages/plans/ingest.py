@@ -37,11 +37,15 @@ def batch_outcomes(captures: DataFrame) -> DataFrame:
 
 def build_run_rows(stored_runs: DataFrame, captures: DataFrame, batch_time) -> DataFrame:
     """Old run rows of sales outside the batch, plus one fresh row per batch sale."""
-    b = F.lit(batch_time).cast("timestamp")
     batch = batch_outcomes(captures)
-    old = stored_runs.select("nr", "run_id", "status", "gate_passed", "gate_reason", "started_at", "created_at", "updated_at")
-    untouched = old.join(batch.select("nr"), "nr", "left_anti")
-    fresh = batch.alias("n").join(old.select("nr", "created_at").alias("o"), "nr", "left").select(
+    old = stored_runs.select(*RUN_COLUMNS)
+    return old.join(batch.select("nr"), "nr", "left_anti").unionByName(fresh_run_rows(old, batch, batch_time))
+
+
+def fresh_run_rows(old: DataFrame, batch: DataFrame, batch_time) -> DataFrame:
+    """Run rows of the batch's sales; those already stored keep their creation time."""
+    b = F.lit(batch_time).cast("timestamp")
+    return batch.alias("n").join(old.select("nr", "created_at").alias("o"), "nr", "left").select(
         "nr",
         F.col("n.run_id").alias("run_id"),
         F.col("n.status").alias("status"),
@@ -51,7 +55,6 @@ def build_run_rows(stored_runs: DataFrame, captures: DataFrame, batch_time) -> D
         F.coalesce(F.col("o.created_at"), b).alias("created_at"),
         b.alias("updated_at"),
     )
-    return untouched.unionByName(fresh)
 
 
 def default_batch_time(captures: DataFrame):

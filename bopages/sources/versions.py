@@ -39,7 +39,10 @@ class VersionedTables:
 
     def read(self, name: str, ranges: list[int] | None = None) -> DataFrame | None:
         """The table as last committed, or only some ranges of it; None if it was never written."""
-        table = self.last_commit()["tables"].get(name)
+        return self._read(self.last_commit(), name, ranges)
+
+    def _read(self, commit: dict, name: str, ranges: list[int] | None) -> DataFrame | None:
+        table = commit["tables"].get(name)
         if table is None:
             return None
         folders = [folder for part, folder in table["ranges"].items() if ranges is None or int(part) in ranges]
@@ -57,9 +60,10 @@ class VersionedTables:
         """
         commit = self.last_commit()
         version = commit["version"] + 1
+        touched = {id(sales): self.ranges(sales) for sales in {id(sales): sales for _, sales in tables.values()}.values()}
         for name, (rows, sales) in tables.items():
-            ranges = self.ranges(sales)
-            stored = self.read(name, ranges)
+            ranges = touched[id(sales)]
+            stored = self._read(commit, name, ranges)
             if stored is not None:
                 rows = rows.unionByName(stored.join(sales.select("nr").distinct(), "nr", "left_anti"), allowMissingColumns=True)
             folder = f"{self.path}/{name}/{version:010d}-{uuid.uuid4().hex[:8]}"

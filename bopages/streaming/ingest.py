@@ -1,32 +1,33 @@
 """Continuous versions of the ingest job and of the metrics exporter (Structured Streaming).
 
-Both read their input table as a file stream and process it in ``foreachBatch``:
-
-1. the micro-batch is landed under ``landing/batch=<id>`` (overwrite, so a replayed batch
-   lands the same files again);
-2. the keys it touched (sales, or runs) are rebuilt from *everything* landed so far, so late and
-   out-of-order rows, and sales split across micro-batches, end up exactly as in a batch run;
-3. the new state is written as version ``<id>``; the progress table, where there is one, is
-   written last.
-
-The streaming checkpoint records which batches committed, so a stop and restart neither loses
-nor repeats a micro-batch; rewriting a replayed batch produces the same version.  State lives
-under the folder named by ``spark.checkpoint.dir``.
+The ingest keeps its tables as versions by range of sale numbers: a micro-batch reads and writes only the ranges it
+touches, and what it changed appears with one commit.  The exporter leaves duplicates and window counters to Spark's
+state store, so no outcome is read twice.  Both go on where they stopped if they are given the same ``work_dir``; it lies
+under ``spark.checkpoint.dir`` by default.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from bopages.functions import detect as D
+from bopages.functions import fingerprint as FP
+from bopages.functions import gate as G
+from bopages.functions import urls as U
+from bopages.plans import children as K
 from bopages.plans import common
+from bopages.plans import documents as DOC
 from bopages.plans import ingest as ING
 from bopages.plans import store as S
 from bopages.session import checkpoint_dir
 from bopages.sources.tables import read_stream, schema
+from bopages.sources.versions import VersionedTables
 
 
 def _work_dir(spark: SparkSession, name: str, work_dir: str | None) -> str:
@@ -35,84 +36,79 @@ def _work_dir(spark: SparkSession, name: str, work_dir: str | None) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def _version(base: str, kind: str, batch_id: int) -> str:
-    return f"{base}/state/{kind}/v={batch_id:010d}"
+def _drain(stream: DataFrame, process, base: str, mode: str = "append") -> None:
+    """Process all that has arrived since the last stop."""
+    writer = stream.writeStream.foreachBatch(process).outputMode(mode).option("checkpointLocation", f"{base}/checkpoint")
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
-    """Highest micro-batch id recorded as committed in a streaming checkpoint, or None."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    ids = [int(st.getPath().getName()) for st in fs.listStatus(path) if st.getPath().getName().isdigit()]
-    return max(ids) if ids else None
+def capture_facts() -> Column:
+    """What the run and page tables tell of a capture; found before secrets are removed from its body."""
+    html, code = F.col("html"), F.col("status_code")
+    gate = G.gate_columns(html)
+    return F.struct(
+        DOC.run_status(code, F.col("final_url"), D.is_popup(html)).alias("status"),
+        gate["passed"].alias("passed"),
+        gate["reason"].alias("reason"),
+        FP.html_hash(html).alias("html_hash"),
+        FP.content_length(html).alias("content_length"),
+        S.page_fetch_error(code, html).alias("fetch_error"),
+    )
 
 
 class IngestStream:
-    """Run the ingest over a capture stream; ``run()`` drains it and returns the final run table."""
+    """Run the ingest over a capture stream; ``run()`` drains it and returns the final run table.
+
+    Tables ``runs``, ``stored_pages`` and ``progress`` start as they are under ``root``.  ``extract`` makes the child tables
+    of some pages; a sale for which it fails goes to the spool, keeps its old rows and is ``failed`` in ``progress``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, work_dir: str | None = None, files_per_trigger: int = 1, children: list[str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, work_dir: str | None = None, files_per_trigger: int = 1,
+                 children: list[str] | None = None, extract=K.extract_tables):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.children = children
         self.base = _work_dir(spark, "incremental-ingest", work_dir)
         self.files_per_trigger = files_per_trigger
-
-    def _previous(self, kind: str, batch_id: int) -> DataFrame:
-        if batch_id == 0:
-            return common.table(self.spark, self.root, "runs" if kind == "runs" else kind)
-        return self.spark.read.parquet(_version(self.base, kind, batch_id - 1))
-
-    def _previous_child(self, name: str, batch_id: int) -> DataFrame | None:
-        return None if batch_id == 0 else self.spark.read.parquet(_version(self.base, name, batch_id - 1))
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        batch.write.mode("overwrite").parquet(f"{self.base}/landing/batch={batch_id}")
-        landed = spark.read.schema(schema("captures")).parquet(f"{self.base}/landing")
-        touched = batch.select("nr").distinct()
-        captures = landed.join(touched, "nr", "left_semi")
+        self.extract = partial(extract, tables={name: ING.CHILDREN[name] for name in children or ING.CHILDREN})
+        self.tables = VersionedTables(spark, f"{self.base}/tables")
+
+    def _start(self) -> None:
+        if self.tables.last_commit()["version"]:
+            return
+        columns = {"runs": ING.RUN_COLUMNS, "stored_pages": S.PAGE_COLUMNS, "progress": ["nr", "status", "fetched_at", "error"]}
+        stored = {name: common.table(self.spark, self.root, name).select(*wanted) for name, wanted in columns.items()}
+        self.tables.replace({name: (rows, rows.select("nr")) for name, rows in stored.items()}, "start")
+
+    def _sale_tables(self, pages: DataFrame, failed: list[int]) -> dict[str, tuple[DataFrame, DataFrame]]:
+        """Run, page and progress rows of the sales that have a main page."""
         now = dt.datetime.now(dt.timezone.utc)
+        views = pages.filter(U.is_view(F.col("url"))).select("nr", "run_id", "fetched_at", "status_code", "facts.*")
+        ok = F.col("status") == "ok"
+        views = views.withColumns({"gate_passed": F.when(ok, F.col("passed")), "gate_reason": F.when(ok, F.col("reason"))})
+        views = common.stage(self.spark, views, "batch-sales", partition_by=None)
+        ranges = self.tables.ranges(views)
+        bad = F.col("nr").isin(failed)
+        written = views.filter(~bad)
+
+        runs = ING.fresh_run_rows(self.tables.read("runs", ranges), written, now)
+        gated = written.filter("status_code = 200 and passed").select("nr")
+        rows = pages.filter(U.is_page(F.col("url"))).join(gated, "nr", "left_semi")
+        rows = rows.select("*", "facts.*", F.lit(now).alias("stored_at")).select(*S.PAGE_COLUMNS)
+
+        status = F.when(~bad & F.col("status").isin("ok", "not_found"), F.col("status")).otherwise("failed")
+        marks = views.select("nr", status.alias("status"), F.col("fetched_at").alias("ts"), F.lit(None).cast("int").alias("status_code"))
+        stored = self.tables.read("progress", ranges).join(views.select("nr"), "nr", "left_semi")
+        return {"runs": (runs, written), "stored_pages": (rows, written), "progress": (S.progress_merge(stored, marks), views)}
 
-        pages = S.replace_sales(
-            self._previous("stored_pages", batch_id).select(*S.PAGE_COLUMNS),
-            ING.batch_page_rows(captures).withColumn("stored_at", F.lit(now)),
-            ING.batch_outcomes(captures).select("nr"),
-        )
-        pages.write.mode("overwrite").parquet(_version(self.base, "stored_pages", batch_id))
-
-        for name, table in ING.batch_children(captures, self.children).items():
-            kept = self._previous_child(name, batch_id)
-            fresh = table if kept is None else kept.join(touched, "nr", "left_anti").unionByName(table)
-            fresh.write.mode("overwrite").parquet(_version(self.base, name, batch_id))
-
-        runs = ING.build_run_rows(self._previous("runs", batch_id), captures, now)
-        runs.write.mode("overwrite").parquet(_version(self.base, "runs", batch_id))
-
-        marks = ING.batch_outcomes(captures).select(
-            "nr",
-            F.when(F.col("status").isin("ok", "not_found"), F.col("status")).otherwise(F.lit("failed")).alias("status"),
-            F.col("fetched_at").alias("ts"),
-            F.lit(None).cast("int").alias("status_code"),
-        )
-        progress = S.progress_merge(self._previous("progress", batch_id), marks)
-        progress.write.mode("overwrite").parquet(_version(self.base, "progress", batch_id))
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        name = f"stream-{batch_id}"
+        if self.tables.last_commit()["batch"] != name:  # else it stopped after the commit
+            K.ingest_children(self.tables, batch.withColumn("facts", capture_facts()), name, self.extract, self._sale_tables)
 
     def run(self) -> DataFrame:
-        stream = read_stream(self.spark, self.root, "captures", self.files_per_trigger)
-        query = (
-            stream.writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", f"{self.base}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-        last = last_committed_batch(self.spark, f"{self.base}/checkpoint")
-        if last is None:
-            return common.table(self.spark, self.root, "runs").select(*ING.RUN_COLUMNS)
-        return self.spark.read.parquet(_version(self.base, "runs", last)).select(*ING.RUN_COLUMNS)
+        self._start()
+        _drain(read_stream(self.spark, self.root, "captures", self.files_per_trigger), self.process, self.base)
+        return self.tables.read("runs")
 
 
 def incremental_ingest(spark: SparkSession, root: str, work_dir: str | None = None, children: list[str] | None = None) -> DataFrame:
@@ -126,67 +122,83 @@ def incremental_ingest(spark: SparkSession, root: str, work_dir: str | None = No
 
 # --- metrics --------------------------------------------------------------------------------------
 
-def metrics_snapshots(outcomes: DataFrame, seconds: int = 30) -> DataFrame:
-    """Cumulative counters of each run at the end of every 30-second window holding its outcomes."""
-    rows = outcomes.distinct()
-    window_end = F.window("ts", f"{seconds} seconds").end
-    status = F.col("status")
-    per_window = rows.groupBy("run_id", window_end.alias("window_end")).agg(
+COUNTERS = ["processed", "ok", "failed", "gate_false", "error_403", "error_429"]
+
+
+def window_counts(outcomes: DataFrame, seconds: int = 30) -> DataFrame:
+    """Counters of each run and window that holds outcomes of it; copies count once.  Works on tables and streams."""
+    done = F.col("status").isin("ok", "not_found")
+    counts = outcomes.dropDuplicates().groupBy("run_id", F.window("ts", f"{seconds} seconds")).agg(
         F.count(F.lit(1)).alias("processed"),
-        F.count_if(status.isin("ok", "not_found")).alias("ok"),
-        F.count_if(~status.isin("ok", "not_found")).alias("failed"),
+        F.count_if(done).alias("ok"),
+        F.count_if(~done).alias("failed"),
         F.count_if(~F.col("gate_passed")).alias("gate_false"),
         F.count_if(F.col("status_code") == 403).alias("error_403"),
         F.count_if(F.col("status_code") == 429).alias("error_429"),
-        F.min("ts").alias("_first"),
+        F.min("ts").alias("first_ts"),
     )
+    return counts.select("run_id", F.col("window.end").alias("window_end"), *COUNTERS, "first_ts")
+
+
+def cumulative(windows: DataFrame) -> DataFrame:
+    """Snapshots of each run at the end of its windows, from their counters."""
     w = Window.partitionBy("run_id").orderBy("window_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counters = ["processed", "ok", "failed", "gate_false", "error_403", "error_429"]
-    cumulative = per_window.select(
-        "run_id", "window_end", *[F.sum(c).over(w).alias(c) for c in counters],
-        F.min("_first").over(Window.partitionBy("run_id")).alias("_t0"),
+    rows = windows.select(
+        "run_id", "window_end", *[F.sum(c).over(w).alias(c) for c in COUNTERS],
+        F.min("first_ts").over(Window.partitionBy("run_id")).alias("_t0"),
     )
     elapsed = (F.unix_micros("window_end") - F.unix_micros("_t0")) / F.lit(1e6)
-    return cumulative.select(
-        "run_id", "window_end", *counters,
+    return rows.select(
+        "run_id", "window_end", *COUNTERS,
         F.bround(F.col("processed") / elapsed, 2).alias("rps"),
         F.bround(elapsed / F.col("processed"), 3).alias("avg_time_per_nr"),
     )
 
 
+def metrics_snapshots(outcomes: DataFrame, seconds: int = 30) -> DataFrame:
+    """Cumulative counters of each run at the end of every 30-second window holding its outcomes."""
+    return cumulative(window_counts(outcomes, seconds))
+
+
+def newest(rows: DataFrame) -> DataFrame:
+    """Of rows appended by micro-batches (column ``batch``), the newest of each run and window."""
+    values = [c for c in rows.columns if c not in ("run_id", "window_end", "batch")]
+    return rows.groupBy("run_id", "window_end").agg(F.max_by(F.struct(*values), "batch").alias("w")).select("run_id", "window_end", "w.*")
+
+
 class MetricsStream:
-    """Stream outcomes into per-run 30-second snapshots; ``run()`` drains it and returns them."""
+    """Stream outcomes into per-run 30-second snapshots; ``run()`` drains it and returns them.
+
+    Each micro-batch appends the counters of the windows it changed (folder ``windows``), then the snapshots of their runs
+    (folder ``metrics``, the sink).  A late outcome changes all later snapshots of its run, so the newest batch counts.
+    A batch that is repeated after a stop appends the same rows once more, which changes nothing.
+    """
 
     def __init__(self, spark: SparkSession, root: str, work_dir: str | None = None, files_per_trigger: int = 1):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = _work_dir(spark, "metrics-stream", work_dir)
         self.files_per_trigger = files_per_trigger
+        empty = window_counts(spark.createDataFrame([], schema("outcomes")))
+        self.schemas = {"windows": empty.schema, "metrics": cumulative(empty).schema}
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        batch.write.mode("overwrite").parquet(f"{self.base}/landing/batch={batch_id}")
-        landed = spark.read.schema(schema("outcomes")).parquet(f"{self.base}/landing")
-        touched = batch.select("run_id").distinct()
-        fresh = metrics_snapshots(landed.join(touched, "run_id", "left_semi"))
-        if batch_id > 0:
-            previous = spark.read.parquet(_version(self.base, "metrics", batch_id - 1))
-            fresh = previous.join(touched, "run_id", "left_anti").unionByName(fresh)
-        fresh.write.mode("overwrite").parquet(_version(self.base, "metrics", batch_id))
+    def _append(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        rows.write.mode("append").parquet(f"{self.base}/{name}/batch={batch_id}")
+
+    def read(self, name: str) -> DataFrame:
+        """Newest rows of ``windows`` or ``metrics``."""
+        columns = StructType([*self.schemas[name].fields, StructField("batch", LongType())])
+        return newest(self.spark.read.schema(columns).parquet(f"{self.base}/{name}"))
+
+    def process(self, changed: DataFrame, batch_id: int) -> None:
+        self._append(changed, "windows", batch_id)
+        runs = self.spark.read.parquet(f"{self.base}/windows/batch={batch_id}").select("run_id").distinct()
+        self._append(cumulative(self.read("windows").join(runs, "run_id", "left_semi")), "metrics", batch_id)
 
     def run(self) -> DataFrame:
-        stream = read_stream(self.spark, self.root, "outcomes", self.files_per_trigger)
-        query = (
-            stream.writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", f"{self.base}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-        last = last_committed_batch(self.spark, f"{self.base}/checkpoint")
-        if last is None:
-            return metrics_snapshots(self.spark.createDataFrame([], schema("outcomes")))
-        return self.spark.read.parquet(_version(self.base, "metrics", last))
+        self._append(self.spark.createDataFrame([], self.schemas["metrics"]), "metrics", -1)  # so that there is a table before any outcome
+        _drain(window_counts(read_stream(self.spark, self.root, "outcomes", self.files_per_trigger)), self.process, self.base, "update")
+        return self.read("metrics")
 
 
 def metrics_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
