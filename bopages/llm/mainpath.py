@@ -36,6 +36,9 @@ OWN_TEXT_WORDS = frozenset(
     "breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus footer newsletter notice notices replies reply".split()
 )
 OWN_TEXT_TAGS = frozenset("nav footer button select dialog menu iframe object svg canvas audio video map".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Containers by which a path tells a place; what lies deeper shares the path of the last one.
+DEEPEST = 200
 #: Elements within a line of text; all others end a block.
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark meter nobr output progress q rp rt "
@@ -51,13 +54,14 @@ _SCOPES = frozenset("article body div main ol section table td ul".split())
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|title|xmp)\b(?>[^>]*)>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)|[^>]*)>"
+    r"|<(/?)([a-z][^\s/>]*)((?>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*)|[^>]*)>"
     r"|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
+_UNFINISHED = re.compile(r"<[a-z/!?]", re.IGNORECASE)
 #: Classes that tell how a page is laid out, not what an element holds.
 _LAYOUT = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[-_]\S+|\S+[-_](?:open|closed))(?!\S)")
 
@@ -67,6 +71,11 @@ def _words(attributes: str) -> set[str]:
     return {word for _, a, b, c in _NAMES.findall(attributes) for word in _WORD.findall(_LAYOUT.sub(" ", (a or b or c).lower()))}
 
 
+def _is_doubtful(tag: str, words: set[str]) -> bool:
+    """Whether all that a line element, paragraph or heading is called by names such parts (``share``, not ``lead share``)."""
+    return bool(words) and (words <= OWN_TEXT_WORDS if tag in HEADINGS else words <= SKIPPED_WORDS)
+
+
 def _step(tag: str, attributes: str) -> str:
     """Generalised step of a path."""
     names = [(a or b or c).lower() for name, a, b, c in _NAMES.findall(attributes) if name.lower() == "class"]
@@ -89,9 +98,11 @@ def _unmarked(found: list[tuple[tuple[str, ...], str, int, int, int]], marks: li
         free += size if mark < 0 else 0
         if article >= 0 and mark == articles[article]:
             held[article] += size
-        while mark >= 0:
+        if mark >= 0:
             marks[mark].size += size
-            mark = marks[mark].outer
+    for mark in reversed(marks):  # inner marks come last
+        if mark.outer >= 0:
+            marks[mark.outer].size += mark.size
     enough = COVERAGE * sum(size for _, _, size, _, _ in found)
     wraps = {k for k, mark in enumerate(marks) if mark.may_wrap and mark.size >= enough and mark.size}
     main = max(range(len(articles)), key=held.__getitem__, default=-1)
@@ -111,33 +122,47 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
 
     A path names the containers of a block from the outside in, each by its tag and classes with numbers
     levelled, so that pages of one template share their paths.
+
+    Line elements, paragraphs and headings go only if their whole block consists of doubtful ones; within other text they stay.
     """
+    if _UNFINISHED.search(page, page.rfind(">") + 1):
+        page += ">"  # every tag has an end then, and none is looked for in vain
     out: list[tuple[tuple[str, ...], str, int, int, int]] = []
     marks: list[_Mark] = []
     articles: list[int] = []  # the mark around each
-    opened: list[tuple[str, tuple[str, ...], bool, int, int]] = []  # tag, path, skipped, mark, article
+    opened: list[tuple[str, tuple[str, ...], bool, int, int, bool]] = []  # tag, path, skipped, mark, article, doubtful
+    open_tags: Counter[str] = Counter()
     parts: list[str] = []
     path: tuple[str, ...] = ()
-    skipped, mark, article, links, linked = False, -1, -1, 0, 0
+    skipped, mark, article, doubtful, links, linked, certain = False, -1, -1, False, 0, 0, False
+
+    def add(text: str) -> None:
+        nonlocal linked, certain
+        parts.append(text)
+        linked += len(text) if links else 0
+        certain = certain or not doubtful and not text.isspace()
 
     def end_block() -> None:
-        nonlocal linked
+        nonlocal linked, certain
         text = " ".join("".join(parts).split())
-        if text:
+        if text and certain:
             out.append((path, text, max(0, len(text) - linked), mark, article))
         parts.clear()
-        linked = 0
+        linked, certain = 0, False
 
     def close(count: int) -> None:
-        nonlocal path, skipped, mark, article, links
+        nonlocal path, skipped, mark, article, doubtful, links
         for tag, *_ in opened[len(opened) - count :]:
+            open_tags[tag] -= 1
             if tag not in INLINE_TAGS:
                 end_block()
             links -= tag == "a"
         del opened[len(opened) - count :]
-        path, skipped, mark, article = opened[-1][1:] if opened else ((), False, -1, -1)
+        path, skipped, mark, article, doubtful = opened[-1][1:] if opened else ((), False, -1, -1, False)
 
     def close_until(tags: frozenset[str], scopes: frozenset[str]) -> None:
+        if not any(open_tags[tag] for tag in tags):
+            return None
         for depth, (tag, *_) in enumerate(reversed(opened), 1):
             if tag in tags:
                 return close(depth)
@@ -147,9 +172,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     at = 0
     for token in _TOKEN.finditer(page):
         if token.start() > at and not skipped:
-            text = html.unescape(page[at : token.start()])
-            parts.append(text)
-            linked += len(text) if links else 0
+            add(html.unescape(page[at : token.start()]))
         at = token.end()
         tag = token[3]
         if not tag:
@@ -168,23 +191,28 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             close_until(_ENDED_BY[tag], _SCOPES - {"td"})
         hidden = skipped or bool(_HIDDEN.search(token[4]))
         words = _words(token[4]) if token[4] else set()
-        marked = tag in SKIPPED_TAGS or not words.isdisjoint(SKIPPED_WORDS)
+        marked = tag in SKIPPED_TAGS or tag not in HEADINGS and not words.isdisjoint(SKIPPED_WORDS)
         if tag in INLINE_TAGS or tag == "p":
-            opened.append((tag, path, hidden or marked, mark, article))
+            opened.append((tag, path, hidden or tag in SKIPPED_TAGS, mark, article, doubtful or _is_doubtful(tag, words)))
         else:
             within = mark, article
             if tag in ("article", "main"):
-                if article < 0 and not marked:
+                if tag == "article" and not words.isdisjoint(OWN_TEXT_WORDS):  # a reader's comment, unless most text is in it
+                    marks.append(_Mark(mark, True))
+                    within = len(marks) - 1, article
+                elif article < 0 and not marked:
                     articles.append(mark)
                     within = mark, len(articles) - 1
             elif tag not in ("html", "body") and (marked or tag == "header" and not any(name in ("article", "main") for name, *_ in opened)):
                 marks.append(_Mark(mark, tag not in OWN_TEXT_TAGS and words.isdisjoint(OWN_TEXT_WORDS)))
                 within = len(marks) - 1, article
-            opened.append((tag, (*path, _step(tag, token[4])), hidden, *within))
+            below = (*path, _step(tag, token[4])) if len(path) < DEEPEST else path
+            opened.append((tag, below, hidden, *within, doubtful or tag in HEADINGS and _is_doubtful(tag, words)))
+        open_tags[tag] += 1
         links += tag == "a"
-        path, skipped, mark, article = opened[-1][1:]
-    if not skipped:
-        parts.append(html.unescape(page[at:]))
+        path, skipped, mark, article, doubtful = opened[-1][1:]
+    if not skipped and at < len(page):
+        add(html.unescape(page[at:]))
     end_block()
     return _unmarked(out, marks, articles)
 
@@ -192,16 +220,24 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
 def best_path(found: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, ...]:
     """The innermost path that still holds most of a page's text outside links."""
     held: Counter[tuple[str, ...]] = Counter()
+    sizes: Counter[tuple[str, ...]] = Counter()
     for path, _, size in found:
+        sizes[path] += size
+    for path, size in sizes.items():
         for depth in range(len(path) + 1):
             held[path[:depth]] += size
     enough = COVERAGE * held[()]
     return max((path for path, size in held.items() if size >= enough), key=lambda path: (len(path), held[path], path), default=())
 
 
+def _is_article(step: str) -> bool:
+    return step.split(".")[0] == "article"
+
+
 def text_at(found: list[tuple[tuple[str, ...], str, int]], path: tuple[str, ...]) -> str:
-    """All text below a path, in page order."""
-    return " ".join(text for at, text, _ in found if at[: len(path)] == path)
+    """All text below a path, in page order; if the path leads to an article, that of the page's other articles too."""
+    others = bool(path) and _is_article(path[-1])
+    return " ".join(text for at, text, _ in found if at[: len(path)] == path or others and any(map(_is_article, at)))
 
 
 def article_depth(path: tuple[str, ...]) -> int:
