@@ -1,4 +1,4 @@
-"""Reports for those who run the rentals and the crawls: revenue by product, use of vehicles, recurring errors."""
+"""Reports for those who run the rentals and the crawls: revenue, receipts and debts, use of vehicles, recurring errors."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from bopages.functions import redact as R
 from bopages.functions import text as T
+from bopages.functions import urls as U
 from bopages.operators import basket as B
+from bopages.operators import captures as C
+from bopages.operators import payment as P
 from bopages.operators import view as V
 from bopages.operators.dom import with_dom
 from bopages.plans import basket, common
@@ -56,6 +59,52 @@ def vehicle_calendar(spark: SparkSession, root: str) -> DataFrame:
     return bookings(views.select("nr", *(rental[c].alias(c) for c in ("vehicle_nr", "semaine"))))
 
 
+def _payment_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The latest payment page of each sale, if it is usable."""
+    return C.usable(C.latest_of_sales(common.captures(spark, root).filter(U.page_type(F.col("url")) == "payment")))
+
+
+def receipts(transactions: DataFrame) -> DataFrame:
+    """Money received per month and method from transactions (nr, pos, fetched_at, detail_nr, amount, date, paymentmethodnr).
+
+    A transaction that several pages list counts as the page fetched last has it; those without a number are all different ones.
+    """
+    own = F.when(F.coalesce("detail_nr", F.lit(0)) == 0, F.struct("nr", "pos"))
+    row = F.max_by(F.struct("nr", "amount", "date", "paymentmethodnr"), F.struct("fetched_at", "nr", "pos")).alias("t")
+    once = transactions.groupBy("detail_nr", own.alias("own")).agg(row).select("t.*")
+    date = F.coalesce(T.parse_date(F.col("date")), F.try_to_date(T.find_date(F.col("date")), "yyyy-MM-dd"))
+    return once.groupBy(F.trunc(date, "month").alias("month"), "paymentmethodnr").agg(
+        F.count("*").alias("n_transactions"), F.count_distinct("nr").alias("n_sales"), F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,4)").alias("received")
+    )
+
+
+def cash_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Money received each month by payment method, every transaction once."""
+    pages = _payment_pages(spark, root)
+    found = P.transactions(P.with_tables(with_dom(pages.select("nr", "url", "html"))), T.signed_amount)
+    return receipts(found.join(pages.select("nr", "fetched_at"), "nr"))
+
+
+def accounts(sales: DataFrame, printed: DataFrame) -> DataFrame:
+    """What each contact owes: ``sales`` (nr, contact_nr, created_at) with their ``printed`` (nr, total_due, total_paid, balance)."""
+    is_open = F.col("balance") > 0
+    return sales.join(printed, "nr", "left").groupBy("contact_nr").agg(
+        F.count("*").alias("n_sales"),
+        *(F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,4)").alias(c) for c in ("total_due", "total_paid", "balance")),
+        F.count_if(is_open).alias("n_open"),
+        F.count_if(F.col("balance").isNull()).alias("n_unknown"),
+        F.min(F.when(is_open, F.col("created_at"))).alias("oldest_open"),
+    )
+
+
+def customer_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Amounts due, paid and open of each customer over all their rentals."""
+    header = V.header_columns()
+    views = with_dom(basket.gated_views(spark, root).select("nr", "html"))
+    sales = views.select("nr", *(header[c].alias(c) for c in ("contact_nr", "created_at")))
+    return accounts(sales, P.payment_summary(with_dom(_payment_pages(spark, root).select("nr", "html")), T.signed_amount))
+
+
 def problem(message: Column) -> Column:
     """What an error message has in common with its like: its first line without secrets, addresses and numbers."""
     line = F.regexp_replace(F.regexp_extract(R.redact_text(message), r"(?U)\S[^\r\n]*", 0), r"(?U)\s+\z", "")

@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from bopages.functions.redact import redact_text
+from bopages.operators import payment as P
+from bopages.operators.dom import with_dom
 from bopages.plans import basket, common, extract, recovery, reports, review
 from bopages.plans.ingest import RUN_COLUMNS
 from bopages.plans.store import PAGE_COLUMNS
@@ -91,3 +93,32 @@ def test_recovery_writes_what_the_report_says_and_clears_the_spool(spark, root,
     # Nothing is left to recover.
     assert recovery.recover_spool(tables, lines, "again").count() == 0
     assert sorted(map(repr, tables.read("runs").select(*columns).collect())) == want
+
+
+def test_each_transaction_is_received_once(spark):
+    t, d = [dt.datetime(2026, 5, day) for day in (1, 2, 3)], Decimal
+    rows = [
+        (1, 0, t[0], 9, d(5), "01/05/2026", 3), (2, 0, t[1], 9, d(-7), "le 02/05/2026 à midi", 3), (2, 1, t[1], 9, d(8), "2026-05-02", 3),
+        (1, 1, t[0], 0, d(1), "2026-05-09", 3), (1, 2, t[0], 0, d(1), "2026-05-09", 3), (3, 0, t[2], None, None, "45/45/2026", None),
+    ]
+    frame = spark.createDataFrame(rows, "nr long, pos int, fetched_at timestamp, detail_nr long, amount decimal(18,4), date string, paymentmethodnr long")
+    assert {tuple(r) for r in reports.receipts(frame).collect()} == {(dt.date(2026, 5, 1), 3, 3, 2, d(10)), (None, None, 1, 1, d(0))}
+
+
+def test_received_money_is_that_of_the_transactions(spark, root):
+    found = reports.cash_receipts(spark, root).collect()
+    latest = {}
+    for r in common.captures(spark, root).filter(F.col("url").contains("/viewPayment?")).collect():
+        latest[r["nr"]] = max(latest.get(r["nr"], r), r, key=lambda c: (c["fetched_at"], c["attempt"], c["status_code"] or 0, c["html"] or ""))
+    pages = [(r["nr"], r["url"], r["html"]) for r in latest.values() if r["status_code"] == 200 and r["html"]]
+    tables = P.with_tables(with_dom(spark.createDataFrame(pages, "nr long, url string, html string")))
+    numbers = P.transactions(tables).select("nr", "pos", "detail_nr").collect()
+    assert sum(r["n_transactions"] for r in found) == len({(r["detail_nr"], None if r["detail_nr"] else (r["nr"], r["pos"])) for r in numbers}) > 0
+
+
+def test_accounts(spark, root):
+    d, day = Decimal, dt.date(2026, 2, 1)
+    sales = spark.createDataFrame([(1, 5, day), (2, 5, dt.date(2026, 1, 1)), (3, 5, None), (4, None, day)], "nr long, contact_nr long, created_at date")
+    printed = spark.createDataFrame([(1, d(9), d(4), d(5)), (2, d(1), d(3), d(-2)), (3, None, None, None)], "nr long, total_due decimal(18,4), total_paid decimal(18,4), balance decimal(18,4)")
+    assert {tuple(r) for r in reports.accounts(sales, printed).collect()} == {(5, 3, d(10), d(7), d(3), 1, 1, day), (None, 1, d(0), d(0), d(0), 0, 1, None)}
+    assert sum(r["n_sales"] for r in reports.customer_accounts(spark, root).collect()) == basket.net_basket_value(spark, root).count()
