@@ -165,7 +165,7 @@ def write_ingest(spark: SparkSession, captures: DataFrame, stored_runs: DataFram
     batch_sales = common.stage(spark, batch_outcomes(captures).select("nr", "status", "fetched_at"), "batch-sales", partition_by=None)
     paths = {}
 
-    new_pages = batch_page_rows(captures).withColumn("stored_at", F.lit(batch_time).cast("timestamp"))
+    new_pages = R.redact_columns(batch_page_rows(captures)).withColumn("stored_at", F.lit(batch_time).cast("timestamp"))
     pages = S.replace_sales(stored_pages.select(*S.PAGE_COLUMNS), new_pages, batch_sales)
     paths["pages"] = overwrite(pages, "stored_pages")
 
