@@ -348,6 +348,12 @@ def _label_has(alias: str):
     return lambda e: F.coalesce(F.lower(e["label"]).contains(low), F.lit(False))
 
 
+def named_texts(fields: list[tuple[str, list[str]]]) -> Column:
+    """Texts of the named fields that a modal's ``entries`` have, as a map."""
+    texts = F.map_from_arrays(F.array(*[F.lit(name) for name, _ in fields]), F.array(*[_alias_text(F.col("entries"), aliases) for _, aliases in fields]))
+    return F.map_filter(texts, lambda _, text: text.isNotNull())
+
+
 def debit_details(staged: DataFrame) -> DataFrame:
     """Debit-request modals pivoted to fifteen named fields; amounts parsed (text kept beside them)."""
     cols = []

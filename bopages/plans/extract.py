@@ -102,7 +102,7 @@ def transaction_details(spark: SparkSession, root: str) -> DataFrame:
     return P.transaction_details(_modal_entries(spark, root))
 
 
-def _modal_states(spark: SparkSession, root: str, kind: str) -> DataFrame:
+def modal_states(spark: SparkSession, root: str, kind: str) -> DataFrame:
     """Status and presence of a body of the latest capture of every modal URL of a kind."""
     modals = common.captures(spark, root).filter(U.page_type(F.col("url")) == kind)
     return C.latest_facts(modals, has_body=F.length("html") > 0).select("url", "status_code", "has_body")
@@ -111,7 +111,7 @@ def _modal_states(spark: SparkSession, root: str, kind: str) -> DataFrame:
 def enrich_requests(spark: SparkSession, root: str, base: str = rules.SITE_BASE) -> DataFrame:
     """Debit requests with the outcome of their detail modal; failed modals keep the row."""
     requests = payment_requests(spark, root).select("nr", "pos", "detail_nr")
-    modals = _modal_states(spark, root, "payment_request_modal")
+    modals = modal_states(spark, root, "payment_request_modal")
     # One modal row per URL: its field count is the size of its entry array (no grouping).
     counts = _modal_entries(spark, root).select("url", F.size("entries").cast("int").alias("_n_fields"))
     joined = P.enrich(requests, "request", modals.join(counts, "url", "left"), base)
@@ -128,7 +128,7 @@ def enrich_requests(spark: SparkSession, root: str, base: str = rules.SITE_BASE)
 def enrich_transactions(spark: SparkSession, root: str, base: str = rules.SITE_BASE) -> DataFrame:
     """Transactions with their modal's details; modal values override the row's own date and amount."""
     rows = transactions(spark, root)
-    modals = _modal_states(spark, root, "transaction_modal")
+    modals = modal_states(spark, root, "transaction_modal")
     details = transaction_details(spark, root).drop("detail_nr")
     details = details.select("url", *[F.col(c).alias(f"m_{c}") for c in details.columns if c != "url"])
     joined = P.enrich(rows, "transaction", modals.join(details, "url", "left"), base)
@@ -215,7 +215,7 @@ def modal_coverage(spark: SparkSession, root: str) -> DataFrame:
     parsed, modals never captured and modals that failed (no response, auth, HTTP error or empty body)."""
 
     def kind_rows(rows: DataFrame, kind: str, page_type: str) -> DataFrame:
-        states = _modal_states(spark, root, page_type)
+        states = modal_states(spark, root, page_type)
         return P.enrich(rows.select("nr", "detail_nr"), kind, states).select("nr", F.lit(kind).alias("kind"), "detail_nr", "captured", "fetch_error")
 
     rows = kind_rows(payment_requests(spark, root), "request", "payment_request_modal").unionByName(
