@@ -167,7 +167,7 @@ def fertility_rules(documents: DataFrame, vocabulary: str) -> DataFrame:
     inside = F.lit(True)
     for name in MEASURES:
         low, middle, high = (F.coalesce(F.col(f"{name}_at")[i], F.col(f"any_{name}")[i]) for i in range(3))
-        reach = REACH * F.greatest(high - low, LEAST_SPREAD * middle, F.lit(0.005)) * (1 + SHORT / F.sqrt("n_words"))
+        reach = REACH * F.greatest(high - low, LEAST_SPREAD * middle, F.lit(0.005)) * (1 + SHORT / F.sqrt(F.greatest("n_words", F.lit(1))))
         inside = inside & F.col(name).between(low - reach, high + reach)
     return bands.select(*rows.columns, (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"))
 
