@@ -63,7 +63,7 @@ class IngestStream:
     of some pages; a sale for which it fails goes to the spool, keeps its old rows and is ``failed`` in ``progress``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, work_dir: str | None = None, files_per_trigger: int = 1,
+    def __init__(self, spark: SparkSession, root: str, work_dir: str | None = None, files_per_trigger: int | None = None,
                  children: list[str] | None = None, extract=K.extract_tables):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -174,7 +174,7 @@ class MetricsStream:
     A batch that is repeated after a stop appends the same rows once more, which changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str, work_dir: str | None = None, files_per_trigger: int = 1):
+    def __init__(self, spark: SparkSession, root: str, work_dir: str | None = None, files_per_trigger: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = _work_dir(spark, "metrics-stream", work_dir)

@@ -34,6 +34,15 @@ def test_metrics_go_on_after_a_stop_and_take_late_outcomes(spark, data_dir, tmp_
     assert values(stream.read("metrics")) == values(found)
 
 
+def test_many_files_make_few_micro_batches(spark, data_dir, tmp_path):
+    outcomes = common.table(spark, f"{data_dir}/odd", "outcomes")
+    outcomes.repartition(9).write.parquet(f"{tmp_path}/outcomes.parquet")
+    found = streaming.metrics_stream(spark, str(tmp_path), f"{tmp_path}/work")
+    assert values(found) == values(streaming.metrics_snapshots(outcomes))
+    sink = spark.read.parquet(f"{tmp_path}/work/metrics")
+    assert sink.filter("batch >= 0").select("batch").distinct().count() == 2
+
+
 @pytest.fixture
 def few_sales(spark, data_dir, tmp_path):
     root = f"{tmp_path}/tables"
