@@ -26,6 +26,9 @@ SMALL = 8
 #: Hubs of a larger slot: those of its documents that meet most others in all their slots. Copies with changes differ
 #: from each other more than from their common origin, so a hub is a partner that most are similar enough to.
 HUBS = 2
+#: Tables in which hubs are looked for: those that use each key once. In the others a document meets mostly the same hubs
+#: again. Whom no hub reaches is found when large slots are searched in full, and that goes through all tables.
+HUB_TABLES = slice(None, None, SIDE + 1)
 #: Minhashes in each key.
 PARTS = 2
 #: Counters by which shingles are ordered from rare to frequent; their number is fixed, so all tasks get them.
@@ -120,12 +123,12 @@ def _tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _crowded(large: np.ndarray):
-    """A row (slot, id, of) for each document and large slot; ``large`` is the filter over these slots."""
+def _crowded(large: np.ndarray, tables: slice = slice(None)):
+    """A row (slot, id, of) for each document and large slot of some tables; ``large`` is the filter over these slots."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, keys in _some_keys(batches):
-            slots = _slots(keys).reshape(len(batch), -1)
+            slots = _slots(keys).reshape(len(batch), -1)[:, tables]
             row, table = np.nonzero(in_filter(large, slots.ravel()).reshape(slots.shape))
             yield pa.record_batch([pa.array(slots[row, table].view(np.int64)), *(batch[c].take(pa.array(row)) for c in ("id", "of"))], names=["slot", "id", "of"])
 
@@ -306,8 +309,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     # Documents of large slots, with the number of others they meet there; their slots are then dealt again by rank.
     alone = meetings.filter("b is null")
     crowd = alone.groupBy(F.col("a").alias("id")).agg(F.sum("size").alias("rank")).join(classes.select(F.col("set_a").alias("id"), "keys"), "id")
-    crowd, large = stage(crowd, "crowd"), _crowded(bit_filter(alone.select("slot").distinct(), F.col("slot")))
-    ranked = crowd.select("id", "keys", F.col("rank").alias("of")).mapInArrow(large, "slot long, id long, of long")
+    crowd, large = stage(crowd, "crowd"), bit_filter(alone.select("slot").distinct(), F.col("slot"))
+    ranked = crowd.select("id", "keys", F.col("rank").alias("of")).mapInArrow(_crowded(large, HUB_TABLES), "slot long, id long, of long")
     hubs = ranked.repartition("slot").sortWithinPartitions("slot", F.desc("of"), "id").mapInArrow(_with_hubs, "a long, b long")
     pairs = meetings.filter("b is not null").select("a", "b").union(hubs)
     pairs = stage(pairs.groupBy("a", "b").agg(F.count("*").alias("votes")), "pairs")
@@ -330,7 +333,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     rest = rest.filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
     linked = stage(linked.union(_confirmed(rest, sets)), "links")
     group = connected_components(linked.toDF("u", "v")).toDF("id", "of")
-    crowds = crowd.join(group, "id", "left").select("id", "keys", F.coalesce("of", "id").alias("of")).mapInArrow(large, "slot long, id long, of long")
+    crowds = crowd.join(group, "id", "left").select("id", "keys", F.coalesce("of", "id").alias("of")).mapInArrow(_crowded(large), "slot long, id long, of long")
     links = linked.union(_confirmed(_crowd_pairs(stage(crowds, "crowd-groups"), sets), sets))
     for end in ("a", "b"):
         links = links.join(leads.select(F.col("id").alias(end), F.col("lead").alias(f"lead_{end}")), end)

@@ -17,8 +17,10 @@ def _least_neighbour(edges: DataFrame) -> DataFrame:
     return edges.join(low, "u")
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+def _settled(edges: DataFrame) -> bool:
+    """True if all components are stars: each ``u`` has one edge, to a smaller node that has only larger neighbours."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up")).union(edges.select("v", F.lit(0)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n")).filter("up > 0 and n > 1").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,8 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remain after a number of steps that is logarithmic in the longest path.  An empty table gives an empty one.
     """
     edges = staged(edges.filter("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "edges")
-    before = _fingerprint(edges)
-    while before[0]:
+    while not _settled(edges):
         both = edges.union(edges.select("v", "u"))
         large = _least_neighbour(both).select(F.col("v").alias("u"), F.least("u", "low").alias("v"), F.col("u").alias("from"))
         large = large.filter("u > from").select("u", "v").distinct()
@@ -39,9 +40,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
             small.select("u", F.col("low").alias("v")).union(small.select(F.col("v").alias("u"), F.col("low").alias("v")).filter("u > v")).distinct(),
             "edges",
         )
-        after = _fingerprint(edges)
-        if after == before:
-            break
-        before = after
     members = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return members.union(members.select(F.col("component").alias("node"), "component").distinct())
