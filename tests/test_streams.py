@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from bopages.functions.redact import redact_text
 from bopages.plans import children as K
 from bopages.plans import common, spool
+from bopages.sources.tables import schema
 from bopages.streaming import ingest as streaming
 
 
@@ -34,8 +37,10 @@ def test_metrics_go_on_after_a_stop_and_take_late_outcomes(spark, data_dir, tmp_
     assert values(stream.read("metrics")) == values(found)
 
 
-def test_many_files_make_few_micro_batches(spark, data_dir, tmp_path):
-    outcomes = common.table(spark, f"{data_dir}/odd", "outcomes")
+def test_many_files_make_few_micro_batches(spark, tmp_path):
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(f"run{k % 3}", k, start + dt.timedelta(seconds=7 * k), "ok" if k % 4 else "error", 200, True) for k in range(90)]
+    outcomes = spark.createDataFrame(rows, schema("outcomes"))
     outcomes.repartition(9).write.parquet(f"{tmp_path}/outcomes.parquet")
     found = streaming.metrics_stream(spark, str(tmp_path), f"{tmp_path}/work")
     assert values(found) == values(streaming.metrics_snapshots(outcomes))
@@ -43,6 +48,18 @@ def test_many_files_make_few_micro_batches(spark, data_dir, tmp_path):
     assert sink.filter("batch >= 0").select("batch").distinct().count() == 2
 
 
+def test_many_capture_files_rebuild_a_sale_only_twice(spark, tmp_path):
+    for name in ("runs", "stored_pages", "progress"):
+        spark.createDataFrame([], schema(name)).write.parquet(f"{tmp_path}/{name}.parquet")
+    time = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    url = "https://bo.example.test/digi/com/cto/view?nr="
+    rows = [(nr, f"{url}{nr}", f"{url}{nr}", 200, "<h5>Location de véhicule</h5>", time, "run", 1, None) for nr in range(1, 41)]
+    spark.createDataFrame(rows, schema("captures")).repartition(5).write.parquet(f"{tmp_path}/captures.parquet")
+    stream = streaming.IngestStream(spark, str(tmp_path), f"{tmp_path}/work", children=["basket_lines"])
+    assert stream.run().count() == 40
+    assert stream.tables.last_commit()["batch"] == "stream-1"
+
+
 @pytest.fixture
 def few_sales(spark, data_dir, tmp_path):
     root = f"{tmp_path}/tables"
