@@ -20,6 +20,7 @@ from bopages.functions import detect as D
 from bopages.functions import fingerprint as FP
 from bopages.functions import gate as G
 from bopages.functions import urls as U
+from bopages.operators import captures as C
 from bopages.plans import children as K
 from bopages.plans import common
 from bopages.plans import documents as DOC
@@ -43,13 +44,16 @@ def _drain(stream: DataFrame, process, base: str, mode: str = "append") -> None:
 
 
 def capture_facts() -> Column:
-    """What the run and page tables tell of a capture; found before secrets are removed from its body."""
+    """What the run and page tables tell of a capture; found before secrets are removed from its body.
+
+    Status and gate are those of a sale, so only its main page has them.
+    """
     html, code = F.col("html"), F.col("status_code")
-    gate = G.gate_columns(html)
+    gate, main = G.gate_columns(html), U.is_view(F.col("url"))
     return F.struct(
-        DOC.run_status(code, F.col("final_url"), D.is_popup(html)).alias("status"),
-        gate["passed"].alias("passed"),
-        gate["reason"].alias("reason"),
+        F.when(main, DOC.run_status(code, F.col("final_url"), D.is_popup(html))).alias("status"),
+        F.when(main, gate["passed"]).alias("passed"),
+        F.when(main, gate["reason"]).alias("reason"),
         FP.html_hash(html).alias("html_hash"),
         FP.content_length(html).alias("content_length"),
         S.page_fetch_error(code, html).alias("fetch_error"),
@@ -103,7 +107,7 @@ class IngestStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         name = f"stream-{batch_id}"
         if self.tables.last_commit()["batch"] != name:  # else it stopped after the commit
-            K.ingest_children(self.tables, batch.withColumn("facts", capture_facts()), name, self.extract, self._sale_tables)
+            K.ingest_children(self.tables, C.by_sale(batch).withColumn("facts", capture_facts()), name, self.extract, self._sale_tables)
 
     def run(self) -> DataFrame:
         self._start()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +61,18 @@ def test_many_capture_files_rebuild_a_sale_only_twice(spark, tmp_path):
     assert stream.tables.last_commit()["batch"] == "stream-1"
 
 
+def test_child_tables_are_written_at_the_same_time(spark):
+    pages = spark.createDataFrame([(1, "u", "view", "<p>x</p>")], "nr long, url string, page_type string, html string")
+    both = Barrier(2)
+
+    def read(rows):
+        both.wait(60)  # fails unless the other table has been started too
+        return rows.select("nr", F.size("dom.nodes").alias("n"))
+
+    found = K.extract_tables(pages, {"first": (["view"], read), "second": (["view"], read)})
+    assert {name: [tuple(row) for row in rows.collect()] for name, rows in found.items()} == {"first": [(1, 1)], "second": [(1, 1)]}
+
+
 @pytest.fixture
 def few_sales(spark, data_dir, tmp_path):
     root = f"{tmp_path}/tables"
