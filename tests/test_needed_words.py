@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bopages import rules
 from bopages.functions import detect as D
 from bopages.functions import gate as G
+from bopages.functions import links as L
 from bopages.functions import nodes as N
 from bopages.functions import redact as R
 
@@ -56,3 +57,8 @@ def test_results_equal_those_of_a_full_search(texts):
 def test_an_element_is_looked_for_once():
     for column in (N.text(N.first(N.tag("h5"))), N.first_text(N.tag("h5"))):
         assert len(re.findall(r"\bfilter\(", str(column))) == 1
+
+
+def test_a_link_is_lowered_once_for_each_question():
+    for column in (L.link_type(F.col("url")), L.link_scope(F.col("url")), L.is_dangerous(F.col("url")), L.is_heavy(F.col("url"))):
+        assert str(column).count("lower(") == 1
